@@ -89,14 +89,21 @@ def order_number(order_ref: Column | str) -> Column:
 LEGAL_FORMS = ("SARL", "EURL", "SNC")
 
 
-def legal_form_and_name(party: Column | str, legal_forms: tuple[str, ...] = LEGAL_FORMS) -> tuple[Column, Column]:
+def party_text(party: Column | str) -> Column:
+    """A party cell with whitespace runs collapsed; null becomes ``""``."""
+    return F.coalesce(collapse_ws(party), F.lit(""))
+
+
+def legal_form_and_name(party_text_col: Column | str, legal_forms: tuple[str, ...] = LEGAL_FORMS) -> tuple[Column, Column]:
     """Split ``SARL Nord`` into (``SARL``, ``Nord``).
 
-    The first word, upper-cased, is a legal form only when it is a known one;
-    otherwise the form is ``UNKNOWN`` and the name is the whole text.  Inner
-    whitespace runs are collapsed and an empty name becomes ``UNKNOWN``.
+    Takes a column already prepared by :func:`party_text` (computed once in
+    its own projection, as it is read several times here).  The first word,
+    upper-cased, is a legal form only when it is a known one; otherwise the
+    form is ``UNKNOWN`` and the name is the whole text.  An empty name
+    becomes ``UNKNOWN``.
     """
-    text = F.coalesce(collapse_ws(party), F.lit(""))
+    text = _c(party_text_col)
     first = F.upper(F.substring_index(text, " ", 1))
     is_form = (text != "") & first.isin(*legal_forms)
     rest = strip_ws(text.substr(F.length(first) + 1, F.lit(1 << 30)))
@@ -148,8 +155,11 @@ def fold_accents(col: Column | str) -> Column:
     """Decompose, keep the ASCII part: ``Béjaïa`` → ``Bejaia``."""
     src, dst, multi = _fold_tables()
     out = _c(col)
+    expanded = out
     for ch, expansion in multi:
-        out = F.regexp_replace(out, ch, expansion)
+        expanded = F.regexp_replace(expanded, ch, expansion)
+    rare = "[" + "".join(ch for ch, _ in multi) + "]"
+    out = F.when(out.rlike(rare), expanded).otherwise(out)
     out = F.translate(out, src, dst)
     return F.regexp_replace(out, r"[^\x00-\x7F]", "")
 

@@ -8,7 +8,8 @@ regions).  Tables that grow with the data use :func:`with_sequential_ids`:
    keys – repeated rows, a hot product – is split across partitions),
 2. sort within partitions and note each row's position,
 3. materialise to the checkpoint folder, because range boundaries are
-   sampled and must not change between the two passes below,
+   sampled and must not change between the two passes below (positions
+   are stored as columns, so the read-back may split files freely),
 4. count rows per partition (one tiny row per partition) and add the running
    total of the earlier partitions to each row's position.
 
@@ -23,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import checkpoint_dir, shuffle_partitions
+from ledgerline.session import materialize, shuffle_partitions
 
 _PID = "__part"
 _POS = "__pos"
@@ -42,10 +43,9 @@ def with_sequential_ids(
 ) -> DataFrame:
     """Add ``id_col`` = 1..N following ``order`` (strings mean ascending with
     nulls last).  Rows that tie on the whole order are numbered in an
-    arbitrary but fixed order.  The result is materialised in the checkpoint
-    folder."""
+    arbitrary but fixed order.  The numbered rows are materialised in the
+    checkpoint folder."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
     orders = _order_cols(order) + [F.col(_TIE).asc()]
     placed = (
@@ -54,8 +54,8 @@ def with_sequential_ids(
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    placed = materialize(placed, id_col)
     sizes = placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__base"))
     running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

@@ -18,6 +18,7 @@ from ledgerline.functions.cleaning import (
     order_number,
     parse_french_number,
     parse_order_date,
+    party_text,
     product_prefix,
     region_match_key,
     region_of_address,
@@ -115,7 +116,8 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qte"),
     ).where(_not_blank(["raw_num_cmd", "client_raw", "address", "product_code", "product_name"]))
-    form, name = legal_form_and_name("client_raw")
+    typed = typed.withColumn("__party", party_text("client_raw"))
+    form, name = legal_form_and_name("__party")
     derived = typed.select(
         "*",
         type_code("raw_num_cmd").alias("typevente_code"),
@@ -151,7 +153,8 @@ def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = T
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qty"),
     ).where(_not_blank(["raw_num_cmd", "supplier_raw", "product_code", "product_name"]))
-    form, name = legal_form_and_name("supplier_raw")
+    typed = typed.withColumn("__party", party_text("supplier_raw"))
+    form, name = legal_form_and_name("__party")
     derived = typed.select(
         "*",
         type_code("raw_num_cmd").alias("typeachat_code"),

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import dimensions as dims
 from ledgerline.operators import facts, inventory, semantic, staging
 from ledgerline.operators import mappings as maps
+from ledgerline.session import materialize
 from ledgerline.sources.tables import RawInputs, load_raw_inputs
 
 DEFAULT_TOLERANCE = 0.01
@@ -61,11 +62,14 @@ class Warehouse:
     # --- staging -------------------------------------------------------------
     @cached_property
     def staged_sales(self) -> DataFrame:
-        return staging.stage_sales(self.raw.sales, self.categories, self.regions)
+        """Staged sales, read from the numbered (materialised) lines."""
+        return self.sales_lines.drop("salesline_id")
 
     @cached_property
     def staged_purchases(self) -> DataFrame:
-        return staging.stage_purchases(self.raw.purchases, self.categories)
+        """Staged purchases, materialised: quality checks, the quarantine and
+        the model all read them."""
+        return materialize(staging.stage_purchases(self.raw.purchases, self.categories), "staged_purchases")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -81,7 +85,8 @@ class Warehouse:
     @cached_property
     def sales_lines(self) -> DataFrame:
         """Staged sales numbered in source order (``salesline_id``)."""
-        return facts.number_lines(self.staged_sales, "salesline_id")
+        staged = staging.stage_sales(self.raw.sales, self.categories, self.regions)
+        return facts.number_lines(staged, "salesline_id")
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
@@ -158,7 +163,7 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         """``fact_inventory_events``, materialised: many reports read it."""
         built = inventory.inventory_ledger(self.events, self.dim_product, self.dim_wilaya, self.tolerance)
-        return built.checkpoint(eager=True)
+        return materialize(built, "fact_inventory_events")
 
     @cached_property
     def fact_margin_monthly(self) -> DataFrame:

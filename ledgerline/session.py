@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit these jobs at any size.  Adaptive execution re-plans
 # joins at run time: it broadcasts a side only once its measured size is under
@@ -39,3 +41,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it
+    back, cutting the lineage.
+
+    Unlike ``checkpoint()``, which computes its input a second time to write
+    it, this runs the plan exactly once, and later readers get column pruning
+    and filter push-down.  Each call writes a new folder, so nothing is
+    overwritten; the folder lives as long as the checkpoint folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-tables/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
