@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -48,14 +49,18 @@ def with_sequential_ids(
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     orders = _order_cols(order) + [F.col(_TIE).asc()]
+    # Range partitioning reads its input twice (sample, then shuffle); keep
+    # the input so upstream work is done once.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
     placed = (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        source.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n, *orders)
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
     )
     placed = materialize(placed, id_col)
+    source.unpersist()
     sizes = placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__base"))
     running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(

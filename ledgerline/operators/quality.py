@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.cleaning import parse_french_number, parse_order_date, strip_ws
 from ledgerline.operators.conform import SALES_COLUMNS, conform_columns, resolve_column
 from ledgerline.operators.mappings import bounded_broadcast
+from ledgerline.session import spread
 from ledgerline.operators.staging import purchase_flag_columns
 
 REPORT_SCHEMA = "check string, severity string, status string, failed_rows bigint"
@@ -144,7 +145,7 @@ RAW_AUDIT_SCHEMA = "check string, status string, failed_rows bigint"
 
 
 def _raw_audit_frame(sales_raw: DataFrame, category_map: DataFrame, tolerance: float) -> DataFrame:
-    src = conform_columns(sales_raw, SALES_COLUMNS)
+    src = spread(conform_columns(sales_raw, SALES_COLUMNS))
     prefix_col = resolve_column(category_map.columns, ["ProductPrefix", "product_prefix"])
     mapped = bounded_broadcast(
         category_map.select(strip_ws(F.col(prefix_col)).alias("__mapped"))

@@ -16,6 +16,7 @@ from ledgerline.functions import calendar as cal
 from ledgerline.functions.cleaning import parse_french_number, parse_order_date, strip_ws
 from ledgerline.operators.conform import SALES_COLUMNS, conform_columns, resolve_column
 from ledgerline.operators.mappings import bounded_broadcast
+from ledgerline.session import spread
 
 NATURAL_COLUMNS = [
     "source_file", "source_row", "num_cmd", "date_cmd", "typevente_code", "client", "legal_form",
@@ -26,7 +27,7 @@ NATURAL_COLUMNS = [
 
 def stage_sales_natural(sales_raw: DataFrame, category_map: DataFrame) -> DataFrame:
     """Every raw row (blank and repeated rows kept) under the report rules."""
-    src = conform_columns(sales_raw, SALES_COLUMNS)
+    src = spread(conform_columns(sales_raw, SALES_COLUMNS))
     text = {c: strip_ws(c) for c in ("num_cmd", "client", "adresse", "code_produit", "produit")}
     base = src.select(
         "source_file",

@@ -26,6 +26,7 @@ from ledgerline.functions.cleaning import (
 )
 from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS, conform_columns
 from ledgerline.operators.mappings import bounded_broadcast
+from ledgerline.session import spread
 
 SALES_STAGED_COLUMNS = [
     "source_file", "source_row", "raw_num_cmd", "date_cmd", "client_raw", "address", "product_code",
@@ -57,7 +58,6 @@ STAGED_PURCHASES_SCHEMA = (
     "month_name string, year_month string, date_key bigint"
 )
 
-_AMOUNTS = ("qty", "amount_ht", "tax_amount", "amount_ttc")
 
 
 def require_rows(df: DataFrame, what: str) -> None:
@@ -81,12 +81,18 @@ def _typed_numbers(qty_col: str):
     ]
 
 
-def _not_blank(text_cols: list[str]):
+def _not_blank(text_cols: list[str], number_cols: list[str]):
+    """Keep a raw row unless every field is blank after cleaning.
+
+    Evaluated on the raw cells, text fields first: ``AND`` stops at the
+    first non-blank text cell, so for ordinary rows the number and date
+    parsers are not run a second time for this filter."""
     blank = F.lit(True)
     for c in text_cols:
-        blank = blank & (F.col(c) == "")
-    for c in ("date_cmd", *_AMOUNTS):
-        blank = blank & F.col(c).isNull()
+        blank = blank & F.coalesce(F.col(c), F.lit("")).rlike(r"^(?U)\s*$")
+    blank = blank & parse_order_date("date_cmd").isNull()
+    for c in number_cols:
+        blank = blank & parse_french_number(c).isNull()
     return ~blank
 
 
@@ -105,7 +111,8 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
     calendar fields (columns ``SALES_STAGED_COLUMNS``)."""
     if check_empty:
         require_rows(raw, "sales_raw")
-    src = conform_columns(raw, SALES_COLUMNS)
+    src = spread(conform_columns(raw, SALES_COLUMNS))
+    src = src.where(_not_blank(["num_cmd", "client", "adresse", "code_produit", "produit"], ["qte", "montant_ht", "taxe", "montant_ttc"]))
     typed = src.select(
         *_source_cols(src),
         clean_text("num_cmd").alias("raw_num_cmd"),
@@ -115,7 +122,7 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
         clean_text("code_produit").alias("product_code"),
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qte"),
-    ).where(_not_blank(["raw_num_cmd", "client_raw", "address", "product_code", "product_name"]))
+    )
     typed = typed.withColumn("__party", party_text("client_raw"))
     form, name = legal_form_and_name("__party")
     derived = typed.select(
@@ -143,7 +150,8 @@ def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = T
     calendar fields (columns ``PURCHASE_STAGED_COLUMNS``)."""
     if check_empty:
         require_rows(raw, "purchases_raw")
-    src = conform_columns(raw, PURCHASE_COLUMNS)
+    src = spread(conform_columns(raw, PURCHASE_COLUMNS))
+    src = src.where(_not_blank(["num_cmd", "fournisseur", "code_produit", "produit"], ["qty", "montant_ht", "taxe", "montant_ttc"]))
     typed = src.select(
         *_source_cols(src),
         clean_text("num_cmd").alias("raw_num_cmd"),
@@ -152,7 +160,7 @@ def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = T
         clean_text("code_produit").alias("product_code"),
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qty"),
-    ).where(_not_blank(["raw_num_cmd", "supplier_raw", "product_code", "product_name"]))
+    )
     typed = typed.withColumn("__party", party_text("supplier_raw"))
     form, name = legal_form_and_name("__party")
     derived = typed.select(

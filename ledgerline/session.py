@@ -56,3 +56,18 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-tables/{name}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give row-by-row cleaning work to every core.
+
+    A large extract usually arrives as many files, and the scan is already
+    split across the cluster.  When it arrives in fewer splits than the
+    cluster has task slots (one big file written as a single row group),
+    redistribute the rows first so the cleaning that follows runs in
+    parallel instead of in one task.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
