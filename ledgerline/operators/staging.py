@@ -108,10 +108,14 @@ def _calendar(df: DataFrame) -> DataFrame:
 
 def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check_empty: bool = True) -> DataFrame:
     """Typed sales lines with sale type, party, region, prefix, category and
-    calendar fields (columns ``SALES_STAGED_COLUMNS``)."""
-    if check_empty:
-        require_rows(raw, "sales_raw")
-    src = spread(conform_columns(raw, SALES_COLUMNS))
+    calendar fields (columns ``SALES_STAGED_COLUMNS``).  Works on batch and
+    streaming input alike; batch input is checked to be non-empty."""
+    if raw.isStreaming:
+        src = conform_columns(raw, SALES_COLUMNS)
+    else:
+        if check_empty:
+            require_rows(raw, "sales_raw")
+        src = spread(conform_columns(raw, SALES_COLUMNS))
     src = src.where(_not_blank(["num_cmd", "client", "adresse", "code_produit", "produit"], ["qte", "montant_ht", "taxe", "montant_ttc"]))
     typed = src.select(
         *_source_cols(src),
@@ -147,10 +151,13 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
 
 def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = True) -> DataFrame:
     """Typed purchase lines with purchase type, supplier, prefix, category and
-    calendar fields (columns ``PURCHASE_STAGED_COLUMNS``)."""
-    if check_empty:
-        require_rows(raw, "purchases_raw")
-    src = spread(conform_columns(raw, PURCHASE_COLUMNS))
+    calendar fields (columns ``PURCHASE_STAGED_COLUMNS``); batch or streaming."""
+    if raw.isStreaming:
+        src = conform_columns(raw, PURCHASE_COLUMNS)
+    else:
+        if check_empty:
+            require_rows(raw, "purchases_raw")
+        src = spread(conform_columns(raw, PURCHASE_COLUMNS))
     src = src.where(_not_blank(["num_cmd", "fournisseur", "code_produit", "produit"], ["qty", "montant_ht", "taxe", "montant_ttc"]))
     typed = src.select(
         *_source_cols(src),
