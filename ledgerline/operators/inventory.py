@@ -202,49 +202,36 @@ def _line_checks(events: DataFrame, tolerance: float) -> DataFrame:
     )
 
 
-def inventory_ledger(
-    events: DataFrame,
-    dim_product: DataFrame,
-    dim_wilaya: DataFrame,
-    tolerance: float = 0.01,
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """The moving-average-cost ledger, one row per event (``LEDGER_COLUMNS``).
+def walk_events(events: DataFrame, tolerance: float = 0.01, num_partitions: int | None = None) -> DataFrame:
+    """Run the line checks and the per-product walk.
 
-    ``inventory_event_id`` is 1..N by product id (empty code last) and event
-    sequence: each product's offset comes from a one-row-per-product count,
-    so no second global sort is needed.
-    """
+    ``events`` needs ``product_code``, the ordering columns of
+    ``EVENT_ORDER`` (``__line`` may be any sortable tie-breaker), ``date``,
+    ``event_type``, ``qty`` and ``amount_ttc``; other columns pass through.
+    Returns them with the walk's state columns."""
     spark = events.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    offsets = _product_offsets(events, dim_product)
-    keyed = events.join(offsets, "product_code", "inner")
-    keyed = _with_region_ids(keyed, dim_wilaya)
-    checked = _line_checks(keyed, tolerance)
-    walk_input = checked.select(
-        "product_code", "__nodate", "date", "__prio", "__line", "product_id", "__offset", "product_name",
-        "category", "wilaya_id", "wilaya_name", "event_type", "__is_purchase", "__q", "__price", "__value",
-        "__pre_error", "salesline_id_optional", "purchaseline_id_optional",
-    )
-    ordered = walk_input.repartition(n, "product_code").sortWithinPartitions(*EVENT_ORDER)
-    out_schema = ordered.schema
+    checked = _line_checks(events, tolerance)
+    ordered = checked.repartition(n, "product_code").sortWithinPartitions(*EVENT_ORDER)
     from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
-    spark_types = {
-        "event_sequence": LongType(),
-        "__state_error": StringType(),
-        "valid_for_margin": BooleanType(),
-    }
-    fields = list(out_schema.fields) + [
+    spark_types = {"event_sequence": LongType(), "__state_error": StringType(), "valid_for_margin": BooleanType()}
+    fields = [f for f in ordered.schema.fields if f.name not in spark_types and f.name not in dict(WALK_OUTPUT)] + [
         StructField(name, spark_types.get(name, DoubleType()), True) for name, _ in WALK_OUTPUT
     ]
-    walked = ordered.mapInArrow(lambda it: ledger_walk(it, tolerance), StructType(fields))
+    keep = [f.name for f in fields[: len(fields) - len(WALK_OUTPUT)]]
+    return ordered.select(*keep).mapInArrow(lambda it: ledger_walk(it, tolerance), StructType(fields))
+
+
+def finish_ledger(walked: DataFrame) -> DataFrame:
+    """Ledger columns from walked events that carry ``product_id``,
+    ``__offset`` (events of earlier products) and ``wilaya_id``."""
     is_p = F.col("__is_purchase")
     ok = F.col("__pre_error").isNull() & F.col("__state_error").isNull()
     revenue = F.when(~is_p, F.col("__value"))
     margin = F.when(F.col("valid_for_margin"), revenue - F.col("cost_of_goods_sold"))
     pct = F.when(F.col("valid_for_margin") & (revenue > 0), margin / revenue)
-    ledger = walked.select(
+    return walked.select(
         (F.col("__offset") + F.col("event_sequence")).alias("inventory_event_id"),
         "date",
         cal.year("date").alias("year"),
@@ -280,7 +267,30 @@ def inventory_ledger(
         "salesline_id_optional",
         "purchaseline_id_optional",
     )
-    return ledger
+
+
+def inventory_ledger(
+    events: DataFrame,
+    dim_product: DataFrame,
+    dim_wilaya: DataFrame,
+    tolerance: float = 0.01,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """The moving-average-cost ledger, one row per event (``LEDGER_COLUMNS``).
+
+    ``inventory_event_id`` is 1..N by product id (empty code last) and event
+    sequence: each product's offset comes from a one-row-per-product count,
+    so no second global sort is needed.
+    """
+    offsets = _product_offsets(events, dim_product)
+    keyed = events.join(offsets, "product_code", "inner")
+    keyed = _with_region_ids(keyed, dim_wilaya)
+    walk_input = keyed.select(
+        "product_code", "__nodate", "date", "__prio", "__line", "product_id", "__offset", "product_name",
+        "category", "wilaya_id", "wilaya_name", "event_type", "qty", "amount_ttc",
+        "salesline_id_optional", "purchaseline_id_optional",
+    )
+    return finish_ledger(walk_events(walk_input, tolerance, num_partitions))
 
 
 def fact_margin_monthly(ledger: DataFrame) -> DataFrame:

@@ -33,10 +33,22 @@ def _nan_to_null(values: np.ndarray) -> pa.Array:
     return pa.array(values, type=pa.float64(), mask=np.isnan(values))
 
 
+def _optional(batch, name: str, fill: float) -> np.ndarray | None:
+    if name not in batch.schema.names:
+        return None
+    col = batch.column(name).cast(pa.float64()).fill_null(fill)
+    return np.asarray(col.to_numpy(zero_copy_only=False), dtype=float)
+
+
 def ledger_walk(batches, tolerance: float):
     """Walk sorted events, carrying (stock qty, stock value, unit cost) per
     product code across Arrow batches.  Rows already rejected by a line-level
-    check leave the state unchanged."""
+    check leave the state unchanged.
+
+    A product starts from nothing (0, 0, no cost) unless the rows carry a
+    starting state (``__init_q``, ``__init_v``, ``__init_c``, ``__init_seq``):
+    an incremental refresh resumes a product's history after its last
+    unchanged event."""
     current = None
     qty_on_hand = value_on_hand = 0.0
     unit_cost = math.nan
@@ -48,6 +60,10 @@ def ledger_walk(batches, tolerance: float):
         q = np.asarray(batch.column("__q").to_numpy(zero_copy_only=False), dtype=float)
         value = np.asarray(batch.column("__value").fill_null(math.nan).to_numpy(zero_copy_only=False), dtype=float)
         pre_error = np.asarray(batch.column("__pre_error").is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        init_q = _optional(batch, "__init_q", 0.0)
+        init_v = _optional(batch, "__init_v", 0.0)
+        init_c = _optional(batch, "__init_c", math.nan)
+        init_seq = _optional(batch, "__init_seq", 0.0)
         out_seq = np.empty(n, dtype=np.int64)
         qb = np.empty(n)
         qa = np.empty(n)
@@ -62,9 +78,13 @@ def ledger_walk(batches, tolerance: float):
             code = codes[i]
             if code != current:
                 current = code
-                qty_on_hand = value_on_hand = 0.0
-                unit_cost = math.nan
-                seq = 0
+                if init_q is None:
+                    qty_on_hand = value_on_hand = 0.0
+                    unit_cost = math.nan
+                    seq = 0
+                else:
+                    qty_on_hand, value_on_hand, unit_cost = init_q[i], init_v[i], init_c[i]
+                    seq = int(init_seq[i])
             seq += 1
             out_seq[i] = seq
             qb[i] = qty_on_hand
