@@ -9,6 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import report_model as rm
+from ledgerline.session import materialize
 from ledgerline.sources.tables import CATEGORY_MAP, SALES_RAW, TYPEVENTE_MAP, WILAYA_MAP, read_table
 
 
@@ -20,8 +21,10 @@ class ReportModel:
 
     @cached_property
     def fact(self) -> DataFrame:
+        """The natural-key staged fact, materialised: every report reads it."""
         raw = read_table(self.spark, self.base_dir, SALES_RAW)
-        return rm.stage_sales_natural(raw, read_table(self.spark, self.base_dir, CATEGORY_MAP))
+        staged = rm.stage_sales_natural(raw, read_table(self.spark, self.base_dir, CATEGORY_MAP))
+        return materialize(staged, "report_fact")
 
     @cached_property
     def calendar(self) -> DataFrame:

@@ -170,25 +170,27 @@ class Warehouse:
         return inventory.fact_margin_monthly(self.ledger)
 
     # --- analysis frames -----------------------------------------------------
+    # Every dashboard query reads one of these flat frames; each is written
+    # once per session so the star joins are not repeated per query.
     @cached_property
     def semantic_sales(self) -> DataFrame:
-        return semantic.semantic_sales(
+        return materialize(semantic.semantic_sales(
             self.fact_salesline, self.dim_date, self.dim_product, self.dim_customer, self.dim_typevente, self.dim_wilaya
-        )
+        ), "semantic_sales")
 
     @cached_property
     def semantic_purchases(self) -> DataFrame:
-        return semantic.semantic_purchases(
+        return materialize(semantic.semantic_purchases(
             self.fact_purchaseline, self.dim_date, self.dim_product, self.dim_supplier, self.dim_typeachat
-        )
+        ), "semantic_purchases")
 
     @cached_property
     def semantic_margin(self) -> DataFrame:
-        return semantic.semantic_margin(self.fact_margin_monthly, self.dim_product, self.dim_wilaya, self.dim_date)
+        return materialize(semantic.semantic_margin(self.fact_margin_monthly, self.dim_product, self.dim_wilaya, self.dim_date), "semantic_margin")
 
     @cached_property
     def semantic_ledger(self) -> DataFrame:
-        return semantic.semantic_ledger(self.ledger, self.dim_date)
+        return materialize(semantic.semantic_ledger(self.ledger, self.dim_date), "semantic_ledger")
 
     def tables(self) -> dict[str, DataFrame]:
         """The 13 warehouse tables under their stored names."""
