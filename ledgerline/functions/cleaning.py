@@ -12,11 +12,21 @@ from functools import lru_cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode-aware whitespace: Spark's trim() only removes ASCII spaces, while
-# extracts carry tabs, no-break spaces and narrow no-break spaces.
-_WS = r"(?U)\s"
-_OUTER_WS = r"(?U)^\s+|\s+$"
-_WS_RUN = r"(?U)\s+"
+# The Unicode White_Space characters: tab to carriage return, space, next
+# line, no-break space, ogham space mark, en quad to hair space, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space.  Extracts carry tabs, no-break and narrow no-break
+# spaces, which Spark's default trim() (ASCII space only) would keep.
+UNICODE_WHITESPACE = (
+    "\u0009\u000a\u000b\u000c\u000d\u0020\u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same characters as a regular-expression class, so runs can be matched
+# without the slower Unicode-property mode.
+_WS_CLASS = "[\\t-\\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+_WS_RUN = _WS_CLASS + "+"
+_DOUBLE_OR_ODD_WS = "[\\t-\\r\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|  "
 
 # A plain signed decimal, once thousands separators are removed and the
 # decimal comma is turned into a point.
@@ -28,13 +38,17 @@ def _c(col: Column | str) -> Column:
 
 
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode whitespace; null stays null."""
-    return F.regexp_replace(_c(col), _OUTER_WS, "")
+    """Remove leading and trailing Unicode whitespace; null stays null.
+
+    Trimming by a character set needs no regular expression."""
+    return F.trim(_c(col), F.lit(UNICODE_WHITESPACE))
 
 
 def collapse_ws(col: Column | str) -> Column:
-    """Trim and turn every inner run of Unicode whitespace into one space."""
-    return F.regexp_replace(strip_ws(col), _WS_RUN, " ")
+    """Trim and turn every inner run of Unicode whitespace into one space.
+    Text without doubled or non-space whitespace is returned as trimmed."""
+    text = strip_ws(col)
+    return F.when(text.rlike(_DOUBLE_OR_ODD_WS), F.regexp_replace(text, _WS_RUN, " ")).otherwise(text)
 
 
 def clean_text(col: Column | str) -> Column:
@@ -54,8 +68,8 @@ def parse_french_number(col: Column | str) -> Column:
     the decimal mark.  Anything that is not then a plain signed decimal is
     null, so ``1.234,56``, ``12d``, ``nan`` and currency suffixes give null.
     """
-    text = F.regexp_replace(strip_ws(col), "[ \u00a0]", "")
-    text = F.translate(text, ",", ".")
+    # one pass: the comma becomes a point, spaces and U+00A0 are deleted
+    text = F.translate(strip_ws(col), ", \u00a0", ".")
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double"))
 
 
@@ -152,16 +166,17 @@ def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
 
 
 def fold_accents(col: Column | str) -> Column:
-    """Decompose, keep the ASCII part: ``Béjaïa`` → ``Bejaia``."""
+    """Decompose, keep the ASCII part: ``Béjaïa`` → ``Bejaia``.  Plain ASCII
+    text (most values) is returned untouched after one scan."""
     src, dst, multi = _fold_tables()
-    out = _c(col)
-    expanded = out
+    text = _c(col)
+    expanded = text
     for ch, expansion in multi:
         expanded = F.regexp_replace(expanded, ch, expansion)
     rare = "[" + "".join(ch for ch, _ in multi) + "]"
-    out = F.when(out.rlike(rare), expanded).otherwise(out)
-    out = F.translate(out, src, dst)
-    return F.regexp_replace(out, r"[^\x00-\x7F]", "")
+    folded = F.when(text.rlike(rare), expanded).otherwise(text)
+    folded = F.regexp_replace(F.translate(folded, src, dst), r"[^\x00-\x7F]", "")
+    return F.when(text.rlike(r"[^\x00-\x7F]"), folded).otherwise(text)
 
 
 def region_match_key(col: Column | str) -> Column:

@@ -55,24 +55,26 @@ def ledger_walk(batches, tolerance: float):
     seq = 0
     for batch in batches:
         n = batch.num_rows
+        # plain Python lists: element access on them is far cheaper than on
+        # numpy arrays inside a per-event loop
         codes = batch.column("product_code").to_pylist()
-        is_purchase = np.asarray(batch.column("__is_purchase").to_numpy(zero_copy_only=False), dtype=bool)
-        q = np.asarray(batch.column("__q").to_numpy(zero_copy_only=False), dtype=float)
-        value = np.asarray(batch.column("__value").fill_null(math.nan).to_numpy(zero_copy_only=False), dtype=float)
-        pre_error = np.asarray(batch.column("__pre_error").is_valid().to_numpy(zero_copy_only=False), dtype=bool)
+        is_purchase = batch.column("__is_purchase").to_pylist()
+        q = batch.column("__q").to_pylist()
+        value = batch.column("__value").to_pylist()
+        pre_error = batch.column("__pre_error").is_valid().to_pylist()
         init_q = _optional(batch, "__init_q", 0.0)
         init_v = _optional(batch, "__init_v", 0.0)
         init_c = _optional(batch, "__init_c", math.nan)
         init_seq = _optional(batch, "__init_seq", 0.0)
-        out_seq = np.empty(n, dtype=np.int64)
-        qb = np.empty(n)
-        qa = np.empty(n)
-        vb = np.empty(n)
-        va = np.empty(n)
-        cb = np.empty(n)
-        ca = np.empty(n)
-        cogs = np.full(n, math.nan)
-        valid = np.zeros(n, dtype=bool)
+        out_seq = [0] * n
+        qb = [0.0] * n
+        qa = [0.0] * n
+        vb = [0.0] * n
+        va = [0.0] * n
+        cb = [math.nan] * n
+        ca = [math.nan] * n
+        cogs = [math.nan] * n
+        valid = [False] * n
         state_err: list[str | None] = [None] * n
         for i in range(n):
             code = codes[i]
@@ -83,7 +85,7 @@ def ledger_walk(batches, tolerance: float):
                     unit_cost = math.nan
                     seq = 0
                 else:
-                    qty_on_hand, value_on_hand, unit_cost = init_q[i], init_v[i], init_c[i]
+                    qty_on_hand, value_on_hand, unit_cost = float(init_q[i]), float(init_v[i]), float(init_c[i])
                     seq = int(init_seq[i])
             seq += 1
             out_seq[i] = seq
@@ -98,7 +100,7 @@ def ledger_walk(batches, tolerance: float):
                     unit_cost = value_on_hand / qty_on_hand if qty_on_hand > 0 else math.nan
                 elif qi > qty_on_hand + tolerance:
                     state_err[i] = "INSUFFICIENT_STOCK"
-                elif math.isnan(unit_cost):
+                elif unit_cost != unit_cost:
                     state_err[i] = "MISSING_PMP"
                 else:
                     cost = qi * unit_cost
@@ -109,6 +111,7 @@ def ledger_walk(batches, tolerance: float):
             qa[i] = qty_on_hand
             va[i] = value_on_hand
             ca[i] = unit_cost
+        cb, ca, cogs = np.array(cb), np.array(ca), np.array(cogs)
         arrays = [
             pa.array(out_seq, type=pa.int64()),
             pa.array(qb, type=pa.float64()),

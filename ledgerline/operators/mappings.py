@@ -8,6 +8,7 @@ small by nature; :func:`bounded_broadcast` checks that before broadcasting.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,17 @@ BROADCAST_ROW_LIMIT = 200_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only once its row count is checked to be small."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
+    sc = df.sparkSession.sparkContext
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    sc.setJobDescription("size check before broadcast")
+    try:
+        small = kept.limit(max_rows + 1).count() <= max_rows
+    finally:
+        sc.setJobDescription(None)
+    if small:
+        # the checked rows are kept, so the broadcast does not recompute them
+        return F.broadcast(kept)
+    kept.unpersist()
     return df
 
 

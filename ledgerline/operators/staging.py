@@ -22,6 +22,7 @@ from ledgerline.functions.cleaning import (
     product_prefix,
     region_match_key,
     region_of_address,
+    strip_ws,
     type_code,
 )
 from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS, conform_columns
@@ -89,7 +90,7 @@ def _not_blank(text_cols: list[str], number_cols: list[str]):
     parsers are not run a second time for this filter."""
     blank = F.lit(True)
     for c in text_cols:
-        blank = blank & F.coalesce(F.col(c), F.lit("")).rlike(r"^(?U)\s*$")
+        blank = blank & (F.coalesce(strip_ws(c), F.lit("")) == "")
     blank = blank & parse_order_date("date_cmd").isNull()
     for c in number_cols:
         blank = blank & parse_french_number(c).isNull()

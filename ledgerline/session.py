@@ -54,7 +54,11 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ledgerline-tables/{name}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
+    spark.sparkContext.setJobDescription(f"materialize {name}")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.sparkContext.setJobDescription(None)
     return spark.read.parquet(path)
 
 
