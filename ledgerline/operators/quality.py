@@ -257,15 +257,20 @@ EXACT_BELOW = 1000
 
 def profile_columns_approx(df: DataFrame, dataset: str, rsd: float = 0.01) -> DataFrame:
     """As :func:`profile_columns`, with HyperLogLog distinct counts
-    (relative standard deviation ``rsd``) in the same pass as the null
-    counts.  Columns estimated under ``EXACT_BELOW`` values are then counted
+    (relative standard deviation ``rsd``).
+
+    Values are unpivoted to (column, value) and sketched per column, so each
+    task keeps one small sketch per column and merges them map-side; a wide
+    aggregate with one sketch per column would hold them all in every
+    buffer.  Columns estimated under ``EXACT_BELOW`` values are then counted
     exactly, which is cheap because they have few values."""
-    estimates = df.agg(*[F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"__a{i}") for i, c in enumerate(df.columns)])
-    est_row = estimates.first()
-    small = [c for i, c in enumerate(df.columns) if est_row[f"__a{i}"] < EXACT_BELOW]
+    pairs = _as_pairs(df, df.columns)
+    estimates = pairs.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("__est"))
+    # one row per column: the decision which columns to count exactly
+    est = {r["column"]: int(r["__est"]) for r in estimates.collect()}
+    small = [c for c in df.columns if est.get(c, 0) < EXACT_BELOW]
     approx = df.sparkSession.createDataFrame(
-        [(c, int(est_row[f"__a{i}"])) for i, c in enumerate(df.columns) if c not in small],
-        "column string, unique_count bigint",
+        [(c, est.get(c, 0)) for c in df.columns if c not in small], "column string, unique_count bigint"
     )
     uniques = approx
     if small:
