@@ -69,16 +69,24 @@ def _margin_sums():
 
 
 def margin_kpis(margins: DataFrame, ledger: DataFrame) -> DataFrame:
-    totals = margins.agg(
-        sum0("revenue").alias("revenue"), sum0("cogs").alias("cogs"), sum0("gross_margin_value").alias("gross_margin_value")
-    )
-    sales = ledger.where(F.col("event_type") == "SALE")
+    """Headline figures from margin rows and ledger sale rows, in one
+    aggregate over their union (no join between the two one-row results)."""
+    none = F.lit(None).cast("double")
     valid = F.coalesce(F.col("valid_for_margin"), F.lit(False))
-    ledger_side = sales.agg(
-        F.coalesce(F.avg(F.when(valid, F.col("ppm_unit_cost_before"))), F.lit(0.0)).alias("avg_pmp_used"),
-        F.count_if(~valid).cast("bigint").alias("excluded_sales"),
+    from_margins = margins.select(
+        "revenue", "cogs", "gross_margin_value", none.alias("__pmp"), F.lit(False).alias("__excluded")
+    )
+    from_ledger = ledger.where(F.col("event_type") == "SALE").select(
+        none.alias("revenue"), none.alias("cogs"), none.alias("gross_margin_value"),
+        F.when(valid, F.col("ppm_unit_cost_before")).alias("__pmp"), (~valid).alias("__excluded"),
+    )
+    both = from_margins.unionByName(from_ledger).agg(
+        sum0("revenue").alias("revenue"),
+        sum0("cogs").alias("cogs"),
+        sum0("gross_margin_value").alias("gross_margin_value"),
+        F.coalesce(F.avg("__pmp"), F.lit(0.0)).alias("avg_pmp_used"),
+        F.count_if("__excluded").cast("bigint").alias("excluded_sales"),
     )
-    both = totals.crossJoin(ledger_side)
     return both.select(
         "revenue",
         "cogs",

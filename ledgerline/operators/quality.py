@@ -29,7 +29,10 @@ def check_report(df: DataFrame, checks: list[tuple[str, str | None, Column]]) ->
     """One row per (check, severity, condition): failed_rows counts rows where
     the condition holds; status is PASS at zero, else FAIL for ERROR (and for
     checks without severity) and WARN for WARN."""
-    counts = df.agg(*[F.count_if(_flag(cond)).alias(f"__c{i}") for i, (_, _, cond) in enumerate(checks)])
+    counts = df.agg(
+        F.count(F.lit(1)).alias("__total"),
+        *[F.count_if(_flag(cond)).alias(f"__c{i}") for i, (_, _, cond) in enumerate(checks)],
+    )
     rows = F.array(
         *[
             F.struct(
@@ -41,13 +44,13 @@ def check_report(df: DataFrame, checks: list[tuple[str, str | None, Column]]) ->
             for i, (name, sev, _) in enumerate(checks)
         ]
     )
-    out = counts.select(F.inline(rows))
+    out = counts.select("__total", F.inline(rows))
     status = (
         F.when(F.col("failed_rows") == 0, F.lit("PASS"))
         .when(F.col("severity") == "WARN", F.lit("WARN"))
         .otherwise(F.lit("FAIL"))
     )
-    return out.select("__order", "check", "severity", status.alias("status"), "failed_rows")
+    return out.select("__order", "check", "severity", status.alias("status"), "failed_rows", "__total")
 
 
 def _gap_exceeds(tolerance: float, ttc="amount_ttc", ht="amount_ht", tax="tax_amount") -> Column:
@@ -67,7 +70,7 @@ def qa_sales_report(staged_sales: DataFrame, tolerance: float = 0.01) -> DataFra
         ("amount_ttc ~= amount_ht + tax_amount", "ERROR", _gap_exceeds(tolerance)),
         ("Missing category mappings", "WARN", F.col("category") == "Unknown"),
     ]
-    return check_report(staged_sales, checks).orderBy("__order").drop("__order")
+    return check_report(staged_sales, checks).orderBy("__order").drop("__order", "__total")
 
 
 def qa_purchases_report(
@@ -91,7 +94,7 @@ def qa_purchases_report(
         out = out.withColumn(
             "status", F.when(F.col("check") == "Required columns", F.lit("FAIL")).otherwise(F.col("status"))
         )
-    return out.orderBy("__order").drop("__order")
+    return out.orderBy("__order").drop("__order", "__total")
 
 
 def _inventory_conditions(tolerance: float) -> dict[str, Column]:
@@ -116,12 +119,9 @@ def qa_inventory_report(ledger: DataFrame, tolerance: float = 0.01) -> DataFrame
     severities = {name: "ERROR" for name in conds}
     severities["Rows excluded from margin calculation"] = "WARN"
     checks = [(name, severities[name], cond) for name, cond in conds.items()]
-    checks.append(("__rows", "INFO", F.lit(True)))
     report = check_report(ledger, checks)
-    total = report.where(F.col("check") == "__rows").select(F.col("failed_rows").alias("__total"))
-    with_total = report.where(F.col("check") != "__rows").crossJoin(total)
-    present = with_total.where(F.col("__total") > 0).select("__order", "check", "severity", "status", "failed_rows")
-    empty = total.where(F.col("__total") == 0).select(
+    present = report.where(F.col("__total") > 0).select("__order", "check", "severity", "status", "failed_rows")
+    empty = report.where((F.col("__total") == 0) & (F.col("__order") == 0)).select(
         F.lit(-1).alias("__order"),
         F.lit("Inventory events present").alias("check"),
         F.lit("WARN").alias("severity"),
