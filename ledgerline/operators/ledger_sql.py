@@ -149,3 +149,48 @@ SQL_BY_QUERY = {
     "qa_inventory_report": QA_INVENTORY_REPORT_SQL,
     "excluded_sales": EXCLUDED_SALES_SQL,
 }
+
+
+_MARGIN = f"""{FACT_MARGIN_MONTHLY_SQL.split(LEDGER_CTE_SQL + ",", 1)[1].split("SELECT CAST(row_number()", 1)[0]}"""
+
+SEMANTIC_MARGIN_CTE = f"""{LEDGER_CTE_SQL},
+{_MARGIN.strip().rstrip(',')},
+margin AS (SELECT CAST(row_number() OVER (ORDER BY year NULLS LAST, month_no NULLS LAST, product_id NULLS LAST, wilaya_id NULLS LAST, category NULLS LAST) AS BIGINT) AS margin_monthly_id,
+  year, month_no, year_month, product_id, category, wilaya_id, sold_qty, revenue, cogs, revenue - cogs AS gross_margin_value,
+  CASE WHEN revenue > 0 THEN (revenue - cogs) / revenue END AS gross_margin_pct,
+  CASE WHEN sold_qty > 0 THEN revenue / sold_qty END AS avg_sale_unit_price,
+  CASE WHEN sold_qty > 0 THEN cogs / sold_qty END AS avg_pmp_unit_cost, revenue AS sold_revenue_ttc FROM sums),
+semantic_margin AS (
+  SELECT m.margin_monthly_id, m.year, m.month_no, mn.month_name, m.year_month, m.product_id, p.product_code, p.product_name,
+         m.category, m.wilaya_id, w.wilaya_name, m.sold_qty, m.revenue, m.cogs, m.gross_margin_value, m.gross_margin_pct,
+         m.avg_sale_unit_price, m.avg_pmp_unit_cost, m.sold_revenue_ttc
+  FROM margin m JOIN dim_product p ON p.product_id = m.product_id
+  LEFT JOIN dim_wilaya w ON w.wilaya_id = m.wilaya_id
+  LEFT JOIN (SELECT DISTINCT year, month_no, month_name FROM dim_date) mn ON mn.year = m.year AND mn.month_no = m.month_no
+)"""
+
+SEMANTIC_MARGIN_SQL = f"{SEMANTIC_MARGIN_CTE} SELECT * FROM semantic_margin"
+
+MARGIN_KPIS_SQL = f"""{SEMANTIC_MARGIN_CTE},
+t AS (SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(cogs), 0) AS cogs, coalesce(sum(gross_margin_value), 0) AS gm FROM semantic_margin),
+l AS (SELECT coalesce(avg(ppm_unit_cost_before) FILTER (WHERE coalesce(valid_for_margin, false)), 0) AS pmp,
+             count(*) FILTER (WHERE NOT coalesce(valid_for_margin, false)) AS excluded FROM ledger WHERE event_type = 'SALE')
+SELECT revenue, cogs, gm AS gross_margin_value, CASE WHEN revenue <> 0 THEN gm / revenue ELSE 0 END AS gross_margin_pct,
+       pmp AS avg_pmp_used, CAST(excluded AS BIGINT) AS excluded_sales FROM t, l"""
+
+MARGIN_BY_CATEGORY_SQL = f"""{SEMANTIC_MARGIN_CTE}
+SELECT category, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(cogs), 0) AS cogs, coalesce(sum(gross_margin_value), 0) AS gross_margin_value
+FROM semantic_margin WHERE category IS NOT NULL GROUP BY category"""
+
+MARGIN_BY_WILAYA_SQL = f"""{SEMANTIC_MARGIN_CTE}
+SELECT wilaya_name, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(gross_margin_value), 0) AS gross_margin_value
+FROM semantic_margin WHERE wilaya_name IS NOT NULL GROUP BY wilaya_name"""
+
+SQL_BY_QUERY.update(
+    {
+        "semantic_margin": SEMANTIC_MARGIN_SQL,
+        "margin_kpis": MARGIN_KPIS_SQL,
+        "margin_by_category": MARGIN_BY_CATEGORY_SQL,
+        "margin_by_wilaya": MARGIN_BY_WILAYA_SQL,
+    }
+)

@@ -307,3 +307,45 @@ SQL_BY_QUERY = {
     "sales_customer_ranking": SALES_CUSTOMER_RANKING_SQL,
     "sales_top_category": SALES_TOP_CATEGORY_SQL,
 }
+
+
+_SEMANTIC_PURCHASES = """
+SELECT CAST(l.purchaseline_id AS BIGINT) AS purchaseline_id, d.date AS order_date, d.year, d.month_no, d.month_name, d.year_month,
+  d.quarter, p.product_code, p.product_name, p.product_prefix, p.category, s.supplier_name, s.supplier_legal_form,
+  t.typeachat_code, t.typeachat_label, l.qty, l.amount_ht, l.tax_amount, l.amount_ttc, l.order_number_optional,
+  l.raw_num_cmd AS raw_num_cmd_optional
+FROM purchase_lines l
+JOIN dim_date d ON d.date = l.date_cmd
+JOIN dim_product p ON p.product_code = l.product_code
+JOIN dim_supplier s ON s.supplier_name = l.supplier_name AND s.supplier_legal_form = l.supplier_legal_form
+JOIN dim_typeachat t ON t.typeachat_code = l.typeachat_code"""
+
+SEMANTIC_PURCHASES_SQL = f"{MODEL_DIMS_SQL} {_SEMANTIC_PURCHASES}"
+
+
+def _over_purchases(select: str) -> str:
+    return f"{MODEL_DIMS_SQL},\nsemantic AS ({_SEMANTIC_PURCHASES})\n{select}"
+
+
+PURCHASES_KPIS_SQL = _over_purchases(
+    "SELECT coalesce(sum(amount_ttc), 0) AS total_ttc, coalesce(sum(amount_ht), 0) AS total_ht, "
+    "coalesce(sum(qty), 0) AS total_qty, coalesce(sum(tax_amount), 0) AS total_tax FROM semantic"
+)
+PURCHASES_SUPPLIER_RANKING_SQL = _over_purchases(
+    "SELECT supplier_name, amount_ttc, CAST(row_number() OVER (ORDER BY amount_ttc DESC, supplier_name COLLATE \"C\") AS BIGINT) AS rank "
+    "FROM (SELECT supplier_name, coalesce(sum(amount_ttc), 0) AS amount_ttc FROM semantic GROUP BY supplier_name) "
+    "ORDER BY amount_ttc DESC, supplier_name COLLATE \"C\" LIMIT 10"
+)
+PURCHASES_MONTHLY_TREND_SQL = _over_purchases(
+    "SELECT year_month, coalesce(sum(amount_ttc), 0) AS amount_ttc, coalesce(sum(amount_ht), 0) AS amount_ht, "
+    "coalesce(sum(qty), 0) AS qty FROM semantic GROUP BY year_month"
+)
+
+SQL_BY_QUERY.update(
+    {
+        "semantic_purchases": SEMANTIC_PURCHASES_SQL,
+        "purchases_kpis": PURCHASES_KPIS_SQL,
+        "purchases_supplier_ranking": PURCHASES_SUPPLIER_RANKING_SQL,
+        "purchases_monthly_trend": PURCHASES_MONTHLY_TREND_SQL,
+    }
+)

@@ -17,6 +17,10 @@ JOBS = {
     "ledger_error_summary": lambda wh: margins.ledger_error_summary(wh.semantic_ledger),
     "qa_inventory_report": lambda wh: quality.qa_inventory_report(wh.ledger),
     "excluded_sales": lambda wh: margins.excluded_sales(wh.semantic_ledger),
+    "semantic_margin": lambda wh: wh.semantic_margin,
+    "margin_kpis": lambda wh: margins.margin_kpis(wh.semantic_margin, wh.semantic_ledger),
+    "margin_by_category": lambda wh: margins.margin_by_category(wh.semantic_margin),
+    "margin_by_wilaya": lambda wh: margins.margin_by_wilaya(wh.semantic_margin),
 }
 _CACHE = {}
 

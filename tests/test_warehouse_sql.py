@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from ledgerline.operators import quality, sales
+from ledgerline.operators import purchases, quality, sales
 from ledgerline.operators.warehouse_sql import SQL_BY_QUERY
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.sources.tables import load_raw_inputs
@@ -24,6 +24,7 @@ JOBS = {
     "dim_typeachat": lambda wh: wh.dim_typeachat,
     "fact_salesline": lambda wh: wh.fact_salesline,
     "semantic_sales": lambda wh: wh.semantic_sales,
+    "semantic_purchases": lambda wh: wh.semantic_purchases,
 }
 ANALYSES = {
     "qa_sales_report": lambda wh: quality.qa_sales_report(wh.staged_sales),
@@ -31,6 +32,9 @@ ANALYSES = {
     "sales_monthly_trend": lambda wh: sales.sales_monthly_trend(wh.semantic_sales),
     "sales_customer_ranking": lambda wh: sales.sales_customer_ranking(wh.semantic_sales),
     "sales_top_category": lambda wh: sales.sales_top_category(wh.semantic_sales),
+    "purchases_kpis": lambda wh: purchases.purchases_kpis(wh.semantic_purchases),
+    "purchases_supplier_ranking": lambda wh: purchases.purchases_supplier_ranking(wh.semantic_purchases),
+    "purchases_monthly_trend": lambda wh: purchases.purchases_monthly_trend(wh.semantic_purchases),
 }
 _CACHE = {}
 
@@ -60,7 +64,7 @@ def test_warehouse_job_matches_sql(spark, data_root, folder, name):
     job = {**JOBS, **ANALYSES}[name]
     got = job(_warehouse(spark, base))
     rows = [tuple(r) for r in got.collect()]
-    if name in ("fact_salesline", "semantic_sales"):
+    if name in ("fact_salesline", "semantic_sales", "semantic_purchases"):
         # identical repeated lines may swap line ids; compare without the id
         rows, expected = [r[1:] for r in rows], [r[1:] for r in expected]
     assert _rows(rows) == _rows(expected)
