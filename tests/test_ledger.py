@@ -91,7 +91,7 @@ def test_every_rule_on_one_product_fed_shuffled(spark):
     assert margin_row["gross_margin_value"] == -60.0 and margin_row["gross_margin_pct"] is None
 
 
-def _reference_walk(events, tol=0.01):
+def _plain_walk(events, tol=0.01):
     """A plain Python walk over one product's ordered events, for comparison."""
     q_on = v_on = 0.0
     c = None
@@ -139,7 +139,7 @@ def test_ledger_matches_a_plain_walk_on_real_extracts(spark, small_dir):
     for r in rows:
         by_code.setdefault(r["product_code"], []).append(r)
     for code, evs in by_code.items():
-        for ev, res in zip(evs, _reference_walk(evs)):
+        for ev, res in zip(evs, _plain_walk(evs)):
             walked[(code, ev["event_sequence"])] = res
     got = led.select("product_code", "event_sequence", "stock_qty_before", "stock_value_before", "ppm_unit_cost_before",
                      "stock_qty_after", "stock_value_after", "ppm_unit_cost_after", "error_code").collect()
