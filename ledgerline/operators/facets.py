@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.calendar import ENGLISH_MONTHS
+from ledgerline.operators.ids import with_sequential_ids
 
 SALES_FACETS = ["year", "month_name", "typevente_code", "category", "wilaya_name", "legal_form"]
 PURCHASE_FACETS = ["year", "month_name", "typeachat_code", "category", "supplier_legal_form", "supplier_name", "product_name"]
@@ -39,9 +40,13 @@ def facet_values(df: DataFrame, dataset: str, facets: list[str]) -> DataFrame:
         ).alias("p")
     ).select("p.*")
     distinct = pairs.where(F.col("value").isNotNull()).groupBy("facet", "value").agg(F.first("key").alias("key"))
-    w = Window.partitionBy("facet").orderBy(F.col("key").asc(), F.col("value").asc())
-    return distinct.select(
-        F.lit(dataset).alias("dataset"), "facet", "value", F.row_number().over(w).cast("bigint").alias("ordinal")
+    # number all (facet, value) pairs in one distributed pass, then restart
+    # the count per facet from the facet's first number (one row per facet)
+    numbered = with_sequential_ids(distinct, ["facet", F.col("key").asc(), F.col("value").asc()], "__n")
+    firsts = numbered.groupBy("facet").agg(F.min("__n").alias("__first"))
+    out = numbered.join(F.broadcast(firsts), "facet")
+    return out.select(
+        F.lit(dataset).alias("dataset"), "facet", "value", (F.col("__n") - F.col("__first") + 1).cast("bigint").alias("ordinal")
     )
 
 

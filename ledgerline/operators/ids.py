@@ -82,3 +82,35 @@ def with_bounded_ids(df: DataFrame, order: Sequence[Column | str], id_col: str)
 def first_column(df: DataFrame, id_col: str) -> DataFrame:
     """Move ``id_col`` to the front."""
     return df.select(id_col, *[c for c in df.columns if c != id_col])
+
+
+def with_running_sum(
+    df: DataFrame,
+    order: Sequence[Column | str],
+    weight_col: str,
+    out_col: str,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` = sum of ``weight_col`` over all rows strictly before
+    each row in ``order`` (an exclusive prefix sum), without moving the
+    table to one partition: rows are range-partitioned as for
+    :func:`with_sequential_ids`, summed within each partition, and shifted by
+    the totals of the earlier partitions (one row per partition)."""
+    spark = df.sparkSession
+    n = num_partitions or shuffle_partitions(spark)
+    orders = _order_cols(order) + [F.col(_TIE).asc()]
+    placed = (
+        df.withColumn(_TIE, F.monotonically_increasing_id())
+        .repartitionByRange(n, *orders)
+        .sortWithinPartitions(*orders)
+        .withColumn(_PID, F.spark_partition_id())
+        .withColumn(_POS, F.monotonically_increasing_id())
+    )
+    placed = materialize(placed, out_col)
+    within = Window.partitionBy(_PID).orderBy(_POS).rowsBetween(Window.unboundedPreceding, -1)
+    local = placed.withColumn("__local", F.coalesce(F.sum(weight_col).over(within), F.lit(0)))
+    totals = placed.groupBy(_PID).agg(F.sum(weight_col).alias("__part_total"))
+    earlier = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(_PID, F.coalesce(F.sum("__part_total").over(earlier), F.lit(0)).alias("__part_offset"))
+    out = local.join(F.broadcast(offsets), _PID).withColumn(out_col, F.col("__part_offset") + F.col("__local"))
+    return out.drop(_PID, _POS, _TIE, "__local", "__part_offset")

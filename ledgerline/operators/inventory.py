@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import calendar as cal
-from ledgerline.operators.ids import with_sequential_ids
+from ledgerline.operators.ids import with_running_sum, with_sequential_ids
 from ledgerline.operators.ledger_walk import WALK_OUTPUT, ledger_walk
 from ledgerline.operators.mappings import bounded_broadcast
 from ledgerline.session import shuffle_partitions
@@ -175,12 +175,8 @@ def _product_offsets(events: DataFrame, dim_product: DataFrame) -> DataFrame:
     counts = events.groupBy("product_code").agg(F.count(F.lit(1)).alias("__n"))
     products = dim_product.select(F.col("product_code").alias("__code"), "product_id")
     with_ids = counts.join(products, counts["product_code"] == products["__code"], "left").drop("__code")
-    before = Window.orderBy(F.col("product_id").asc_nulls_last(), F.col("product_code")).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    return with_ids.select(
-        "product_code", "product_id", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__offset")
-    )
+    offsets = with_running_sum(with_ids, ["product_id", "product_code"], "__n", "__offset")
+    return offsets.select("product_code", "product_id", "__offset")
 
 
 def _line_checks(events: DataFrame, tolerance: float) -> DataFrame:

@@ -32,3 +32,15 @@ def test_nulls_sort_last(spark):
     assert [r["x"] for r in out] == [1, 2, None]
     out2 = with_bounded_ids(df, ["x"], "id").orderBy("id").collect()
     assert [r["x"] for r in out2] == [1, 2, None]
+
+
+def test_running_sum_is_an_exclusive_prefix_sum(spark):
+    from ledgerline.operators.ids import with_running_sum
+
+    rows = [(i, (i * 7) % 5 + 1) for i in range(200)]
+    df = spark.createDataFrame(rows, "k long, w long").repartition(3)
+    got = {r["k"]: r["before"] for r in with_running_sum(df, ["k"], "w", "before", num_partitions=6).collect()}
+    total = 0
+    for k, w in rows:
+        assert got[k] == total
+        total += w
