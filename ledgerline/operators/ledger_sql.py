@@ -194,3 +194,55 @@ SQL_BY_QUERY.update(
         "margin_by_wilaya": MARGIN_BY_WILAYA_SQL,
     }
 )
+
+
+MARGIN_PRODUCT_PERFORMANCE_SQL = f"""{SEMANTIC_MARGIN_CTE}
+SELECT product_name, category, revenue, cogs, gm AS gross_margin_value, q AS sold_qty,
+       CASE WHEN revenue > 0 THEN gm / revenue END AS gross_margin_pct, CASE WHEN q > 0 THEN cogs / q END AS pmp_unit_cost
+FROM (SELECT product_name, category, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(cogs), 0) AS cogs,
+             coalesce(sum(gross_margin_value), 0) AS gm, coalesce(sum(sold_qty), 0) AS q
+      FROM semantic_margin GROUP BY product_name, category)"""
+
+MARGIN_TIME_SERIES_SQL = f"""{SEMANTIC_MARGIN_CTE}
+SELECT year_month, CAST(NULL AS VARCHAR) AS group_value, revenue, cogs, gm AS gross_margin_value, q AS sold_qty,
+       CASE WHEN revenue > 0 THEN gm / revenue END AS gross_margin_pct
+FROM (SELECT year_month, coalesce(sum(revenue), 0) AS revenue, coalesce(sum(cogs), 0) AS cogs,
+             coalesce(sum(gross_margin_value), 0) AS gm, coalesce(sum(sold_qty), 0) AS q FROM semantic_margin GROUP BY year_month)"""
+
+AVG_COST_TREND_SQL = f"""{LEDGER_CTE_SQL}
+SELECT year_month, avg(ppm_unit_cost_before) AS avg_pmp_before_sale FROM ledger
+WHERE event_type = 'SALE' AND coalesce(valid_for_margin, false) GROUP BY year_month"""
+
+LEDGER_SCOPE_KPIS_SQL = f"""{LEDGER_CTE_SQL}
+SELECT product_id,
+  arg_min_null(stock_qty_before, (date IS NULL, date, event_sequence)) AS opening_stock,
+  arg_max_null(stock_qty_after, (date IS NULL, date, event_sequence)) AS closing_stock,
+  coalesce(arg_max_null(ppm_unit_cost_after, (date IS NULL, date, event_sequence)), 0) AS closing_unit_cost,
+  coalesce(sum(purchase_qty), 0) AS purchased_qty, coalesce(sum(sale_qty), 0) AS sold_qty,
+  coalesce(sum(sale_revenue) FILTER (WHERE event_type = 'SALE'), 0) AS revenue,
+  coalesce(sum(cost_of_goods_sold) FILTER (WHERE event_type = 'SALE'), 0) AS cogs,
+  coalesce(sum(gross_margin_value) FILTER (WHERE event_type = 'SALE'), 0) AS margin,
+  CASE WHEN coalesce(sum(sale_revenue) FILTER (WHERE event_type = 'SALE'), 0) > 0
+       THEN coalesce(sum(gross_margin_value) FILTER (WHERE event_type = 'SALE'), 0)
+            / sum(sale_revenue) FILTER (WHERE event_type = 'SALE') ELSE 0 END AS margin_pct,
+  CAST(count(*) FILTER (WHERE error_code IS NOT NULL) AS BIGINT) AS error_rows
+FROM ledger GROUP BY product_id"""
+
+LATEST_INVENTORY_STATE_SQL = f"""{LEDGER_CTE_SQL}
+SELECT product_name,
+  arg_max_null(category, (date IS NULL, date, event_sequence, product_id)) AS category,
+  arg_max_null(stock_qty_after, (date IS NULL, date, event_sequence, product_id)) AS stock_qty_after,
+  arg_max_null(stock_value_after, (date IS NULL, date, event_sequence, product_id)) AS stock_value_after,
+  arg_max_null(ppm_unit_cost_after, (date IS NULL, date, event_sequence, product_id)) AS ppm_unit_cost_after,
+  arg_max_null(error_code, (date IS NULL, date, event_sequence, product_id)) AS error_code
+FROM ledger GROUP BY product_name"""
+
+SQL_BY_QUERY.update(
+    {
+        "margin_product_performance": MARGIN_PRODUCT_PERFORMANCE_SQL,
+        "margin_time_series": MARGIN_TIME_SERIES_SQL,
+        "avg_cost_trend": AVG_COST_TREND_SQL,
+        "ledger_scope_kpis": LEDGER_SCOPE_KPIS_SQL,
+        "latest_inventory_state": LATEST_INVENTORY_STATE_SQL,
+    }
+)

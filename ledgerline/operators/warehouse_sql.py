@@ -349,3 +349,46 @@ SQL_BY_QUERY.update(
         "purchases_monthly_trend": PURCHASES_MONTHLY_TREND_SQL,
     }
 )
+
+
+# Sales and purchase analyses with their default parameters.
+SALES_PRODUCTS_SINCE_SQL = _over_semantic(
+    "SELECT product_name, category, ca AS \"CA_TTC\", qte AS \"Quantites\", rank, rank <= 10 AS in_top_n FROM ("
+    "SELECT *, CAST(row_number() OVER (ORDER BY ca DESC, product_name COLLATE \"C\", category COLLATE \"C\") AS BIGINT) AS rank FROM ("
+    "SELECT product_name, category, coalesce(sum(amount_ttc), 0) AS ca, coalesce(sum(qty), 0) AS qte FROM semantic "
+    "WHERE order_date >= DATE '2025-02-01' GROUP BY product_name, category))"
+)
+SALES_PRODUCT_RANKING_SQL = _over_semantic(
+    "SELECT product_name, value, CAST(row_number() OVER (ORDER BY value DESC, product_name COLLATE \"C\") AS BIGINT) AS rank FROM ("
+    "SELECT product_name, coalesce(sum(amount_ttc), 0) AS value FROM semantic "
+    "WHERE year = (SELECT max(year) FROM semantic) GROUP BY product_name) ORDER BY value DESC, product_name COLLATE \"C\" LIMIT 10"
+)
+SALES_EXPLORE_SQL = _over_semantic(
+    "SELECT product_name AS group_value, coalesce(sum(amount_ttc), 0) AS value FROM semantic WHERE product_name IS NOT NULL "
+    "GROUP BY product_name ORDER BY value DESC, group_value COLLATE \"C\" LIMIT 20"
+)
+AGGREGATE_MEASURE_SQL = _over_semantic(
+    "SELECT category AS group_value, coalesce(sum(amount_ttc), 0) AS value FROM semantic GROUP BY category"
+)
+PURCHASES_TOP_CATEGORY_SQL = _over_purchases(
+    "SELECT category, amount_ttc, CASE WHEN sum(amount_ttc) OVER () <> 0 THEN 100.0 * amount_ttc / sum(amount_ttc) OVER () ELSE 0 END AS pct_of_total, "
+    "row_number() OVER (ORDER BY amount_ttc DESC, category COLLATE \"C\") = 1 AS is_leader "
+    "FROM (SELECT category, coalesce(sum(amount_ttc), 0) AS amount_ttc FROM semantic GROUP BY category)"
+)
+PURCHASES_PRODUCTS_IN_YEAR_SQL = _over_purchases(
+    "SELECT product_name, category, cost AS \"Cost_TTC\", q AS \"Qty\", rank, rank <= 15 AS in_top_n FROM ("
+    "SELECT *, CAST(row_number() OVER (ORDER BY cost DESC, product_name COLLATE \"C\", category COLLATE \"C\") AS BIGINT) AS rank FROM ("
+    "SELECT product_name, category, coalesce(sum(amount_ttc), 0) AS cost, coalesce(sum(qty), 0) AS q FROM semantic "
+    "WHERE year = 2024 GROUP BY product_name, category))"
+)
+
+SQL_BY_QUERY.update(
+    {
+        "sales_products_since": SALES_PRODUCTS_SINCE_SQL,
+        "sales_product_ranking": SALES_PRODUCT_RANKING_SQL,
+        "sales_explore": SALES_EXPLORE_SQL,
+        "aggregate_measure": AGGREGATE_MEASURE_SQL,
+        "purchases_top_category": PURCHASES_TOP_CATEGORY_SQL,
+        "purchases_products_in_year": PURCHASES_PRODUCTS_IN_YEAR_SQL,
+    }
+)

@@ -1,6 +1,7 @@
 """The ledger and the queries built on it against their DuckDB statements
 (a recursive walk), on small extracts and on extracts with odd rows."""
 
+import math
 import os
 
 import duckdb
@@ -21,16 +22,32 @@ JOBS = {
     "margin_kpis": lambda wh: margins.margin_kpis(wh.semantic_margin, wh.semantic_ledger),
     "margin_by_category": lambda wh: margins.margin_by_category(wh.semantic_margin),
     "margin_by_wilaya": lambda wh: margins.margin_by_wilaya(wh.semantic_margin),
+    "margin_product_performance": lambda wh: margins.margin_product_performance(wh.semantic_margin),
+    "margin_time_series": lambda wh: margins.margin_time_series(wh.semantic_margin),
+    "avg_cost_trend": lambda wh: margins.avg_cost_trend(wh.semantic_ledger),
+    "ledger_scope_kpis": lambda wh: margins.ledger_scope_kpis(margins.filter_ledger(wh.semantic_ledger)),
+    "latest_inventory_state": lambda wh: margins.latest_inventory_state(wh.semantic_ledger),
 }
 _CACHE = {}
 
 
-def _norm(v):
-    return round(v, 4) if isinstance(v, float) else v
+def _key(row):
+    return tuple((x is None, str(round(x, 2)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+def _same(a, b):
+    """Row lists equal as multisets; doubles to 1e-9 relative (sums of
+    doubles depend on the order of addition)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -50,4 +67,4 @@ def test_ledger_job_matches_sql(spark, data_root, folder, name):
         if drop:
             got = [r[:-2] for r in got]
             expected = [r[:-2] for r in expected]
-    assert _rows(got) == _rows(expected)
+    assert _same(got, expected)

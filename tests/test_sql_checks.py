@@ -1,6 +1,7 @@
 """The report-model jobs and the raw audit against their DuckDB statements."""
 
 import datetime as dt
+import math
 import os
 
 import duckdb
@@ -28,14 +29,23 @@ SPARK_JOBS = {
 }
 
 
-def _norm(v):
-    if isinstance(v, float):
-        return round(v, 4)
-    return v
+def _key(row):
+    return tuple((x is None, str(round(x, 2)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+def _same(a, b):
+    """Row lists equal as multisets; doubles to 1e-9 relative (sums of
+    doubles depend on the order of addition)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -47,4 +57,4 @@ def test_job_matches_sql(spark, data_root, folder, name):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{base}/{table}.parquet')")
     expected = con.execute(SQL_BY_QUERY[name]).fetchall()
     got = SPARK_JOBS[name](spark, base).collect()
-    assert _rows([tuple(r) for r in got]) == _rows(expected)
+    assert _same([tuple(r) for r in got], expected)

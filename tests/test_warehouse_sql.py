@@ -1,6 +1,7 @@
 """Warehouse jobs against their DuckDB statements, on small extracts and on
 the extracts with nulls, repeated rows and repeated keys."""
 
+import math
 import os
 
 import duckdb
@@ -35,6 +36,12 @@ ANALYSES = {
     "purchases_kpis": lambda wh: purchases.purchases_kpis(wh.semantic_purchases),
     "purchases_supplier_ranking": lambda wh: purchases.purchases_supplier_ranking(wh.semantic_purchases),
     "purchases_monthly_trend": lambda wh: purchases.purchases_monthly_trend(wh.semantic_purchases),
+    "sales_products_since": lambda wh: sales.sales_products_since(wh.semantic_sales),
+    "sales_product_ranking": lambda wh: sales.sales_product_ranking(wh.semantic_sales),
+    "sales_explore": lambda wh: sales.sales_explore(wh.semantic_sales),
+    "aggregate_measure": lambda wh: sales.aggregate_measure(wh.semantic_sales),
+    "purchases_top_category": lambda wh: purchases.purchases_top_category(wh.semantic_purchases),
+    "purchases_products_in_year": lambda wh: purchases.purchases_products_in_year(wh.semantic_purchases),
 }
 _CACHE = {}
 
@@ -45,12 +52,23 @@ def _warehouse(spark, base):
     return _CACHE[base]
 
 
-def _norm(v):
-    return round(v, 4) if isinstance(v, float) else v
+def _key(row):
+    return tuple((x is None, str(round(x, 2)) if isinstance(x, float) else str(x)) for x in row)
 
 
-def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda t: tuple((x is None, str(x)) for x in t))
+def _same(a, b):
+    """Row lists equal as multisets; doubles to 1e-9 relative (sums of
+    doubles depend on the order of addition)."""
+    if len(a) != len(b):
+        return False
+    for ra, rb in zip(sorted(a, key=_key), sorted(b, key=_key)):
+        for x, y in zip(ra, rb):
+            if isinstance(x, float) and isinstance(y, float):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6):
+                    return False
+            elif x != y:
+                return False
+    return True
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -67,4 +85,4 @@ def test_warehouse_job_matches_sql(spark, data_root, folder, name):
     if name in ("fact_salesline", "semantic_sales", "semantic_purchases"):
         # identical repeated lines may swap line ids; compare without the id
         rows, expected = [r[1:] for r in rows], [r[1:] for r in expected]
-    assert _rows(rows) == _rows(expected)
+    assert _same(rows, expected)
