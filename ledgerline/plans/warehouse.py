@@ -36,11 +36,15 @@ class Warehouse:
         raw: RawInputs,
         tolerance: float = DEFAULT_TOLERANCE,
         drop_invalid_purchase_rows: bool = True,
+        require_purchases: bool = True,
     ):
+        """``require_purchases=False`` accepts an empty purchase extract (a
+        build without purchases: every sale then lacks stock)."""
         self.spark = spark
         self.raw = raw
         self.tolerance = tolerance
         self.drop_invalid_purchase_rows = drop_invalid_purchase_rows
+        self.require_purchases = require_purchases
 
     # --- lookups -------------------------------------------------------------
     @cached_property
@@ -69,7 +73,8 @@ class Warehouse:
     def staged_purchases(self) -> DataFrame:
         """Staged purchases, materialised: quality checks, the quarantine and
         the model all read them."""
-        return materialize(staging.stage_purchases(self.raw.purchases, self.categories), "staged_purchases")
+        staged = staging.stage_purchases(self.raw.purchases, self.categories, check_empty=self.require_purchases)
+        return materialize(staged, "staged_purchases")
 
     @cached_property
     def quarantine(self) -> DataFrame:

@@ -118,3 +118,19 @@ def test_profile_counts(spark):
     assert got == {"s": ("string", 1, 25.0, 2), "x": ("double", 1, 25.0, 2)}
     approx = {r["column"]: r["unique_count"] for r in quality.profile_columns_approx(df, "t").collect()}
     assert approx == {"s": 2, "x": 2}
+
+
+def test_build_without_purchases(spark, small_dir):
+    from ledgerline.plans.warehouse import Warehouse
+    from ledgerline.sources.inputs import RAW_PURCHASES_SCHEMA
+    from ledgerline.sources.tables import RawInputs, load_raw_inputs
+
+    raw = load_raw_inputs(spark, small_dir)
+    no_purchases = RawInputs(
+        sales=raw.sales, purchases=spark.createDataFrame([], RAW_PURCHASES_SCHEMA), category_map=raw.category_map,
+        typevente_map=raw.typevente_map, typeachat_map=None, wilaya_map=raw.wilaya_map,
+    )
+    wh = Warehouse(spark, no_purchases, require_purchases=False)
+    errors = {r["error_code"] for r in wh.ledger.select("error_code").distinct().collect()}
+    assert "INSUFFICIENT_STOCK" in errors and wh.fact_margin_monthly.count() == 0
+    assert wh.dim_supplier.count() == 0 and wh.ledger.where("event_type = 'PURCHASE'").count() == 0
