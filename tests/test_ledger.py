@@ -169,3 +169,28 @@ def test_before_state_is_previous_after_state(spark, small_dir):
     prev = led.withColumn("prev_q", F.lag("stock_qty_after").over(w)).withColumn("prev_v", F.lag("stock_value_after").over(w))
     bad = prev.where("prev_q is not null and (abs(prev_q - stock_qty_before) > 1e-9 or abs(prev_v - stock_value_before) > 1e-6)")
     assert bad.count() == 0
+
+
+def test_ledger_does_not_depend_on_partitions_or_batch_size(spark):
+    """State must carry across Arrow batches and partitions must not matter."""
+    rng = random.Random(11)
+    purchases, sales = [], []
+    for i in range(1, 120):
+        d = D(2024, 1, 1) + dt.timedelta(days=rng.randrange(60))
+        if rng.random() < 0.4:
+            purchases.append((i, d, float(rng.randrange(1, 20)), float(rng.randrange(50, 500)), None))
+        else:
+            sales.append((i, d if rng.random() > 0.05 else None, float(rng.randrange(0, 8)), float(rng.randrange(10, 300)), "Alger"))
+    dim_product, dim_wilaya = _dims(spark)
+    events = inventory.inventory_events(_lines(spark, purchases, "PURCHASE"), _lines(spark, sales, "SALE"))
+    cols = ["event_sequence", "stock_qty_after", "stock_value_after", "ppm_unit_cost_after", "error_code", "inventory_event_id"]
+    base = [tuple(r) for r in inventory.inventory_ledger(events, dim_product, dim_wilaya, num_partitions=1).select(*cols).orderBy("event_sequence").collect()]
+    previous = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        small = [tuple(r) for r in inventory.inventory_ledger(events.repartition(5), dim_product, dim_wilaya, num_partitions=7)
+                 .select(*cols).orderBy("event_sequence").collect()]
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", previous)
+    assert small == base
+    assert [r[0] for r in base] == list(range(1, len(purchases) + len(sales) + 1))
