@@ -1,0 +1,24 @@
+"""A bounded memo for values that tasks compute again and again."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Hashable
+
+
+class Memo(dict):
+    """A dictionary that computes missing values and never outgrows ``limit``.
+
+    When full it starts afresh: words of natural text repeat so often that the
+    common ones are back at once, and results never depend on what it holds.
+    """
+
+    def __init__(self, compute: Callable[[Hashable], object], limit: int) -> None:
+        super().__init__()
+        self.compute, self.limit = compute, limit
+
+    def __missing__(self, key: Hashable) -> object:
+        value = self.compute(key)
+        if len(self) >= self.limit:
+            self.clear()
+        self[key] = value
+        return value
