@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.memo import Memo
+from ledgerline.llm.words import Memo, encode_words
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MEMO_WORDS = 1 << 20  # per Python worker; a word and its ids take about 200 bytes
@@ -97,29 +97,32 @@ class ByteBpe:
     def _prepare(self) -> None:
         self.split = regex.compile(self.pattern).findall
         self.blank_run = regex.compile(r"\s[ ]").search
-        self.words = Memo(self._word, MEMO_WORDS)
+        self.pre_tokens = Memo(self._pre_token, MEMO_WORDS)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "blank_run", "words")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("split", "blank_run", "pre_tokens")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
         self._prepare()
 
-    def encode(self, text: str) -> bytes:
-        """White space after anything else always starts a new pre-token, so text
-        whose spaces all stand alone can be cut at them and memoised by word."""
-        if self.blank_run(text):
-            return b"".join(map(self._pre_token, self.split(text)))
-        first, *words = text.split(" ")
-        return b"".join(map(self._pre_token, self.split(first))) + b"".join(map(self.words.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """White space after anything else always starts a new pre-token, so a text
+        whose spaces all stand alone can be cut at them and encoded by word."""
+        whole = [self.blank_run(text) is not None for text in texts]
+        rest = encode_words(pa.array(["" if w else t for w, t in zip(whole, texts, strict=True)], pa.large_string()), self._word, skip_first=True)
+        return [self._pieces(t if w else t.partition(" ")[0]) + r for w, t, r in zip(whole, texts, rest, strict=True)]
+
+    def _pieces(self, text: str) -> bytes:
+        return b"".join(map(self.pre_tokens.__getitem__, self.split(text)))
 
     def _word(self, word: str) -> bytes:
         """Ids of a word and the space before it."""
         if word.isalpha():
-            return self._pre_token(" " + word)
-        pieces = self.split(" " + word)
-        return b"".join(self.words[p[1:]] if len(p) > 1 and p[1:].isalpha() and p[0] == " " else self._pre_token(p) for p in pieces)
+            return self.pre_tokens[" " + word]
+        if word[:-1].isalpha():
+            return self.pre_tokens[" " + word[:-1]] + self.pre_tokens[word[-1]]
+        return self._pieces(" " + word)
 
     def _pre_token(self, piece: str) -> bytes:
         raw = piece.encode("utf-8")
@@ -166,6 +169,12 @@ def id_rows(lists: pa.Array) -> Iterator[np.ndarray]:
         yield ids[offsets[i] : offsets[i + 1]] if known else ids[:0]
 
 
+def joined(parts: pa.LargeBinaryArray) -> bytes:
+    """The bytes of all parts in one piece, as Arrow already holds them."""
+    _, offsets, data = parts.buffers()
+    return data.to_pybytes()[: np.frombuffer(offsets, np.int64)[len(parts)]] if len(parts) else b""
+
+
 def encode_text(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of each whole text.
 
@@ -176,20 +185,23 @@ def encode_text(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists([shared.value.encode(t.as_py() or "") for t in texts])
+        return id_lists(shared.value.encode(texts.fill_null("").to_pylist()))
 
     return df.withColumn(ids, encode(F.col(text)))
 
 
 def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", raw: str = "decoded") -> DataFrame:
     """Add the bytes that token ids stand for; null ids give empty bytes."""
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
-    shared = df.sparkSession.sparkContext.broadcast(tokens)
+    ranks = read_ranks(ranks_path)
+    by_rank = pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
+    if sorted(ranks.values()) != list(range(len(ranks))):
+        raise ValueError("ranks must count up from 0")
+    shared = df.sparkSession.sparkContext.broadcast(by_rank)
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        token = shared.value.__getitem__
-        return pa.array([b"".join(map(token, row.tolist())) for row in id_rows(lists)], pa.binary())
+        tokens = [shared.value.take(pa.array(row)) for row in id_rows(lists)]
+        return pa.array([joined(t) for t in tokens], pa.binary())
 
     return df.withColumn(raw, decode(F.col(ids)))
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe
+from ledgerline.llm import byte_bpe, token_files, toxicity
+from ledgerline.session import checkpoint_dir
 
 
 def tokenizer_file(name: str) -> str:
@@ -35,3 +36,29 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         byte_bpe.sha256_of_ids(F.col("token_ids")).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def held_out(key: str = "doc_id") -> Column:
+    """A fifth of all documents, by checksum of their id, is kept from training."""
+    return F.crc32(F.col(key).cast("string")) % 5 == 0
+
+
+def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    marks = labels.where(~held_out()).select("doc_id", "toxic")
+    return toxicity.fit(documents.select("doc_id", "text").join(marks, "doc_id"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity_model(documents, table(spark, folder, "labels"))
+    return model.score(documents).select(
+        "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
+
+def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place and checksum, read back from binary token files."""
+    target = f"{checkpoint_dir(spark).rstrip('/')}/token-files"
+    shards = token_files.write(table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), end_id=2)
+    return token_files.read(shards)
