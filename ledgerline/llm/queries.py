@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, token_files, toxicity
+from ledgerline.llm import byte_bpe, passages, token_files, toxicity
 from ledgerline.session import checkpoint_dir
 
 
@@ -62,3 +62,9 @@ def write_token_files(spark: SparkSession, folder: str) -> DataFrame:
     target = f"{checkpoint_dir(spark).rstrip('/')}/token-files"
     shards = token_files.write(table(spark, folder, "documents"), target, tokenizer_file("word_bpe_49k.json"), end_id=2)
     return token_files.read(shards)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 20 words seen before."""
+    kept = passages.remove_repeats(table(spark, folder, "documents"), window=20)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
