@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, passages, token_files, toxicity
+from ledgerline.llm import byte_bpe, near_text, passages, token_files, toxicity
 from ledgerline.session import checkpoint_dir
 
 
@@ -68,3 +68,8 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without passages of 20 words seen before."""
     kept = passages.remove_repeats(table(spark, folder, "documents"), window=20)
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical texts each document belongs to."""
+    return near_text.near_duplicates(table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
