@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, near_text, passages, token_files, toxicity
-from ledgerline.session import checkpoint_dir
+from ledgerline.llm import byte_bpe, disclosure, mixing, near_text, near_vectors, passages, token_files, toxicity, vector_search
+from ledgerline.session import checkpoint_dir, materialize
 
 
 def tokenizer_file(name: str) -> str:
@@ -73,3 +73,28 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-identical texts each document belongs to."""
     return near_text.near_duplicates(table(spark, folder, "documents")).select("doc_id", "class_id", "kept")
+
+
+def link_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with the same label and a cosine of 0.98 or more."""
+    return near_vectors.near_vectors(table(spark, folder, "embeddings"), cosine=0.98)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return vector_search.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind and all spans."""
+    found = disclosure.find_personal_data(table(spark, folder, "documents").select("doc_id", "text"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in disclosure.PATTERNS]
+    base = F.sha2(disclosure.span_list(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, disclosure.span_list(F.col("spans")).alias("spans"))
+
+
+def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling probability of every document, and whether it is drawn."""
+    documents = mixing.add_topics(table(spark, folder, "documents").select("doc_id", "text", "source", "lang")).drop("text")
+    return mixing.draw(materialize(documents, "topics"))
