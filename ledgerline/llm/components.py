@@ -7,6 +7,15 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
 
+ROWS_A_TASK = 1_000_000
+
+
+def packed(stored: DataFrame) -> DataFrame:
+    """A stored table in as few tasks as its rows need.  What fits one task is then
+    joined and grouped without any shuffle, which saves small tables most of
+    their time."""
+    return stored.coalesce(1 + stored.count() // ROWS_A_TASK)
+
 
 def _toward_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Connect every node's neighbours with the smallest node among them.
@@ -33,8 +42,9 @@ def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = F.col(left), F.col(right)
     now = materialize(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
+    now = packed(now)
     while True:
-        after = materialize(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False), "links")
+        after = packed(materialize(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False), "links"))
         tell = [F.count("*").alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")]
         if after.agg(*tell).first() == now.agg(*tell).first():
             break

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.components import component_labels
+from ledgerline.llm.components import component_labels, packed
 from ledgerline.llm.shingles import mix, run_hashes, word_hashes
 from ledgerline.session import materialize
 
@@ -151,7 +151,7 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
     each = drawn.where(F.col("bands").isNotNull()).groupBy("copy").agg(F.first("bands").alias("bands"))
     members = each.select("copy", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket"), "buckets")
+    members = packed(materialize(members.join(shared, "bucket"), "buckets"))
     texts = materialize(rows.join(members.select("copy").distinct(), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"]), "candidates")
 
     links, classes = None, members.select(F.col("copy").alias("node"), F.col("copy").alias("component")).limit(0)
