@@ -6,6 +6,7 @@ stays inside whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 from functools import lru_cache
 
@@ -142,41 +143,34 @@ def product_prefix(code: Column | str) -> Column:
 
 
 @lru_cache(maxsize=1)
-def _fold_tables() -> tuple[str, str, tuple[tuple[str, str], ...]]:
+def _fold_tables() -> tuple[str, str, str]:
     """Accent-folding tables generated from the Unicode database.
 
-    For every BMP character whose compatibility decomposition keeps exactly
-    one ASCII character, map it to that character.  Latin characters whose
-    decomposition keeps several ASCII characters (ligatures such as ``Ĳ``
-    and vulgar fractions) are expanded separately.  Every other non-ASCII
-    character is dropped afterwards.
+    The first two strings map each character whose compatibility decomposition
+    keeps exactly one ASCII character.  The third lists those that keep several
+    (``ﬁ``, ``Ĳ``, ``½``), as character, expansion and separators.
     """
-    src, dst, multi = [], [], []
-    for cp in range(0x80, 0x10000):
-        if 0xD800 <= cp <= 0xDFFF:
-            continue
-        ch = chr(cp)
-        ascii_part = unicodedata.normalize("NFKD", ch).encode("ascii", "ignore").decode("ascii")
+    src, dst, several = [], [], []
+    for cp in range(0x80, sys.maxunicode + 1):
+        decomposed = unicodedata.normalize("NFKD", chr(cp)) if not 0xD800 <= cp <= 0xDFFF else ""
+        ascii_part = decomposed.encode("ascii", "ignore").decode("ascii")
         if len(ascii_part) == 1:
-            src.append(ch)
+            src.append(chr(cp))
             dst.append(ascii_part)
-        elif len(ascii_part) > 1 and cp < 0x2000:
-            multi.append((ch, ascii_part))
-    return "".join(src), "".join(dst), tuple(multi)
+        elif ascii_part:
+            several.append(f"{chr(cp)}\x02{ascii_part}")
+    return "".join(src), "".join(dst), "\x01".join(several)
 
 
 def fold_accents(col: Column | str) -> Column:
     """Decompose, keep the ASCII part: ``Béjaïa`` → ``Bejaia``.  Plain ASCII
     text (most values) is returned untouched after one scan."""
-    src, dst, multi = _fold_tables()
+    src, dst, several = _fold_tables()
     text = _c(col)
-    expanded = text
-    for ch, expansion in multi:
-        expanded = F.regexp_replace(expanded, ch, expansion)
-    rare = "[" + "".join(ch for ch, _ in multi) + "]"
-    folded = F.when(text.rlike(rare), expanded).otherwise(text)
-    folded = F.regexp_replace(F.translate(folded, src, dst), r"[^\x00-\x7F]", "")
-    return F.when(text.rlike(r"[^\x00-\x7F]"), folded).otherwise(text)
+    expansions = F.str_to_map(F.lit(several), F.lit("\x01"), F.lit("\x02"))
+    # What is left after the one-to-one table is rare: look it up by character.
+    letters = F.transform(F.split(F.translate(text, src, dst), ""), lambda ch: F.when(ch.rlike(r"[^\x00-\x7F]"), F.coalesce(F.try_element_at(expansions, ch), F.lit(""))).otherwise(ch))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.array_join(letters, "")).otherwise(text)
 
 
 def region_match_key(col: Column | str) -> Column:

@@ -89,7 +89,7 @@ def filter_rows(
             cond = cond & (F.col(col) >= F.lit(lo))
         if hi is not None:
             cond = cond & (F.col(col) <= F.lit(hi))
-    return df.where(F.coalesce(cond, F.lit(False)))
+    return df.where(cond)
 
 
 def _sort_cols(value_col: str, keys: Sequence[str], descending: bool = True) -> list[Column]:

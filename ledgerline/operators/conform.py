@@ -67,6 +67,6 @@ def conform_columns(df: DataFrame, spec: dict[str, list[str]], keep: tuple[str,
     for canonical, aliases in spec.items():
         found = resolve_column(df.columns, aliases)
         if found is None:
-            raise KeyError(f"Missing required column: {aliases[0]}. Available columns: {df.columns}")
+            raise KeyError(f"no column of {df.columns} can serve as {canonical} (accepted headers: {aliases})")
         cols.append(F.col(f"`{found}`").cast("string").alias(canonical))
     return df.select(*cols)

@@ -64,27 +64,16 @@ def observed_months(dim_date: DataFrame) -> DataFrame:
     return dim_date.select("year", "month_no", "year_month").where(F.col("year").isNotNull()).distinct()
 
 
-MONTH_LIMIT = 12 * 200
-
-
 def product_month_grid(dim_product: DataFrame, sales_lines: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Every product sold with every month that has any transaction.
-
-    The months are a calendar-bounded list (at most twelve per year; checked
-    against ``MONTH_LIMIT``), so each sold product's row is expanded over
-    them with ``explode`` – a narrow step on the product table, no join."""
+    """Every product sold with every month that has any transaction: by its
+    definition the full product of both."""
     sold = dim_product.join(
         sales_lines.select("product_code").distinct(), "product_code", "left_semi"
     ).select("product_id")
-    months = observed_months(dim_date).orderBy("year", "month_no").limit(MONTH_LIMIT + 1).collect()
-    if len(months) > MONTH_LIMIT:
-        raise ValueError("more observed months than a calendar allows; check the order dates")
-    calendar = F.array(
-        *[F.struct(F.lit(m["year"]).cast("bigint").alias("year"), F.lit(m["month_no"]).cast("bigint").alias("month_no"),
-                   F.lit(m["year_month"]).alias("year_month"))
-          for m in months]
-    ) if months else F.array().cast("array<struct<year:bigint,month_no:bigint,year_month:string>>")
-    return sold.select("product_id", F.explode(calendar).alias("m")).select("product_id", "m.year", "m.month_no", "m.year_month")
+    months = observed_months(dim_date).select(
+        F.col("year").cast("bigint").alias("year"), F.col("month_no").cast("bigint").alias("month_no"), "year_month"
+    )
+    return sold.crossJoin(months)
 
 
 def ppm_product_month(grid: DataFrame, unit_cost_events: DataFrame) -> DataFrame:

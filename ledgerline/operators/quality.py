@@ -252,29 +252,17 @@ def profile_columns(df: DataFrame, dataset: str) -> DataFrame:
     )
 
 
-EXACT_BELOW = 1000
+SKETCH_BITS = 14
 
 
-def profile_columns_approx(df: DataFrame, dataset: str, rsd: float = 0.01) -> DataFrame:
-    """As :func:`profile_columns`, with HyperLogLog distinct counts
-    (relative standard deviation ``rsd``).
+def profile_columns_approx(df: DataFrame, dataset: str) -> DataFrame:
+    """As :func:`profile_columns`, with distinct counts from theta sketches:
+    exact up to 2**``SKETCH_BITS`` values, within about one percent beyond.
 
     Values are unpivoted to (column, value) and sketched per column, so each
-    task keeps one small sketch per column and merges them map-side; a wide
-    aggregate with one sketch per column would hold them all in every
-    buffer.  Columns estimated under ``EXACT_BELOW`` values are then counted
-    exactly, which is cheap because they have few values."""
-    pairs = _as_pairs(df, df.columns)
-    estimates = pairs.groupBy("column").agg(F.approx_count_distinct("value", rsd).alias("__est"))
-    # one row per column: the decision which columns to count exactly
-    est = {r["column"]: int(r["__est"]) for r in estimates.collect()}
-    small = [c for c in df.columns if est.get(c, 0) < EXACT_BELOW]
-    approx = df.sparkSession.createDataFrame(
-        [(c, est.get(c, 0)) for c in df.columns if c not in small], "column string, unique_count bigint"
-    )
-    uniques = approx
-    if small:
-        uniques = uniques.unionByName(exact_distinct_counts(df, small))
+    task keeps one small sketch per column and merges them map-side."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_BITS))
+    uniques = _as_pairs(df, df.columns).groupBy("column").agg(sketch.alias("unique_count"))
     nulls = _null_counts(df, dataset)
     return nulls.join(uniques, "column", "left").select(
         "dataset", "column", "dtype", "null_count", "null_rate_pct",

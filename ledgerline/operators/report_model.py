@@ -161,17 +161,27 @@ GRAIN_COLUMNS = ["year_month", "typevente_label", "category", "code_produit", "l
 
 
 def report_measures(fact: DataFrame, typevente: DataFrame) -> DataFrame:
-    """All grains in one grouping-sets pass; ``grouping_id`` tells which grain
-    a row belongs to, so null values still form their own groups."""
+    """Sums for every grain.  Only the grain by sale type reads the type labels:
+    a code with several labels counts under each, and must not count twice
+    anywhere else."""
     t = typevente.select(F.col("typevente_code").alias("__tcode"), "typevente_label")
-    lines = fact.join(bounded_broadcast(t), fact["typevente_code"].eqNullSafe(t["__tcode"]), "left")
-    sets = [[F.col(c) for c in cols] for cols in REPORT_GRAINS.values()]
+    labelled = fact.join(bounded_broadcast(t), fact["typevente_code"].eqNullSafe(t["__tcode"]), "left")
+    by_label = {grain: cols for grain, cols in REPORT_GRAINS.items() if "typevente_label" in cols}
+    others = {grain: cols for grain, cols in REPORT_GRAINS.items() if grain not in by_label}
+    plain = fact.withColumn("typevente_label", F.lit(None).cast("string"))
+    return _sums_by_grain(plain, others).unionByName(_sums_by_grain(labelled, by_label))
+
+
+def _sums_by_grain(lines: DataFrame, grains: dict[str, list[str]]) -> DataFrame:
+    """All ``grains`` in one grouping-sets pass; ``grouping_id`` tells which grain
+    a row belongs to, so null values still form their own groups."""
+    sets = [[F.col(c) for c in cols] for cols in grains.values()]
     grouped = lines.groupingSets(sets, *[F.col(c) for c in GRAIN_COLUMNS]).agg(
         F.grouping_id(*[F.col(c) for c in GRAIN_COLUMNS]).alias("__gid"), *_measure_sums()
     )
     n = len(GRAIN_COLUMNS)
     gid_of = {}
-    for grain, cols in REPORT_GRAINS.items():
+    for grain, cols in grains.items():
         gid = 0
         for i, c in enumerate(GRAIN_COLUMNS):
             if c not in cols:

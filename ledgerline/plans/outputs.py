@@ -4,8 +4,8 @@ the margin audit and the report-model refresh.
 Outputs are versioned with :class:`SnapshotStore`: each run writes fresh
 folders and commits at the end, so an interrupted run never leaves a
 half-written table behind and nothing is overwritten in place.  Without an
-explicit output folder, jobs write under the session's checkpoint folder,
-which the cluster configures as shared storage.
+explicit output folder, jobs write under the session's warehouse folder
+(``spark.sql.warehouse.dir``), where later sessions find and replace them.
 """
 
 from __future__ import annotations
@@ -19,15 +19,13 @@ from ledgerline.operators import quality, semantic, staging
 from ledgerline.operators.facets import filter_facets as facets_of
 from ledgerline.plans.report import report_model_for
 from ledgerline.plans.warehouse import DEFAULT_TOLERANCE, Warehouse, warehouse_for
-from ledgerline.session import checkpoint_dir
 from ledgerline.sources.snapshots import SnapshotStore, new_run_id
-from ledgerline.sources.tables import load_raw_inputs
 
 PARTITIONED_BY_YEAR = ("fact_inventory_events", "fact_margin_monthly")
 
 
 def _default_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerline/{name}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
@@ -39,14 +37,21 @@ def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ())
     return df.sparkSession.read.parquet(path).count()
 
 
+# Null and empty text stay apart, quotes are doubled, and fields may span lines.
+CSV_OPTIONS = {
+    "header": True, "encoding": "UTF-8", "nullValue": "\\N", "escape": '"', "multiLine": True,
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """UTF-8 CSV with a header row, in a new folder; returns the row count."""
-    df.write.mode("errorifexists").option("header", True).option("encoding", "UTF-8").csv(path)
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    df.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
+    return read_csv(df.sparkSession, path, df.schema).count()
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.option("header", True).option("encoding", "UTF-8").schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
 
 
 # --- quality outputs -----------------------------------------------------------------
@@ -102,11 +107,7 @@ def build_warehouse(
     the build fails before writing anything.  The ledger and the monthly
     margin are partitioned by year.
     """
-    wh = (
-        warehouse_for(spark, base_dir, tolerance, drop_invalid_purchase_rows)
-        if warehouse_dir is None
-        else Warehouse(spark, load_raw_inputs(spark, base_dir), tolerance, drop_invalid_purchase_rows)
-    )
+    wh = warehouse_for(spark, base_dir, tolerance, drop_invalid_purchase_rows, fresh=True)
     wh.check_purchases()
     store = SnapshotStore(spark, warehouse_dir or _default_root(spark, "warehouse"))
     run_id = new_run_id()
@@ -153,7 +154,7 @@ def margin_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     """Rebuild, then review margins and the ledger under one filter set:
     headline KPIs, rejected sales, cost trend, latest stock and both CSV
     exports.  Returns one row per review item with its figure."""
-    wh = warehouse_for(spark, base_dir)
+    wh = warehouse_for(spark, base_dir, fresh=True)
     margins = mg.filter_margins(wh.semantic_margin, **filters)
     ledger = mg.filter_margins(wh.semantic_ledger, **filters)
     kpis = mg.margin_kpis(margins, ledger)
@@ -185,7 +186,7 @@ def margin_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None,
 def report_model_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the report model's staged fact, calendar, dimensions and
     measures; returns (table_name, row_count)."""
-    m = report_model_for(spark, base_dir)
+    m = report_model_for(spark, base_dir, fresh=True)
     store = SnapshotStore(spark, out_dir or _default_root(spark, "report_model"))
     run_id = new_run_id()
     tables = dict(m.tables())

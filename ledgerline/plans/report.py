@@ -61,10 +61,11 @@ _CACHE: dict[tuple, ReportModel] = {}
 _LOCK = threading.Lock()
 
 
-def report_model_for(spark: SparkSession, base_dir: str) -> ReportModel:
+def report_model_for(spark: SparkSession, base_dir: str, fresh: bool = False) -> ReportModel:
+    """The session's report model over ``base_dir``; ``fresh`` builds it again."""
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"))
     with _LOCK:
-        if key not in _CACHE:
+        if fresh or key not in _CACHE:
             _CACHE[key] = ReportModel(spark, base_dir)
         return _CACHE[key]
 

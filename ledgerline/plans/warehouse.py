@@ -225,12 +225,14 @@ def warehouse_for(
     base_dir: str,
     tolerance: float = DEFAULT_TOLERANCE,
     drop_invalid_purchase_rows: bool = True,
+    fresh: bool = False,
 ) -> Warehouse:
-    """The session's warehouse model over ``base_dir`` (built on first use)."""
+    """The session's warehouse model over ``base_dir``, built on first use and,
+    with ``fresh``, again from the raw tables as they are now."""
     key = (spark.sparkContext.applicationId, base_dir.rstrip("/"), tolerance, drop_invalid_purchase_rows)
     with _LOCK:
         wh = _CACHE.get(key)
-        if wh is None:
+        if wh is None or fresh:
             wh = Warehouse(spark, load_raw_inputs(spark, base_dir), tolerance, drop_invalid_purchase_rows)
             _CACHE[key] = wh
         return wh
