@@ -260,8 +260,9 @@ def profile_columns_approx(df: DataFrame, dataset: str) -> DataFrame:
     exact up to 2**``SKETCH_BITS`` values, within about one percent beyond.
 
     Values are unpivoted to (column, value) and sketched per column, so each
-    task keeps one small sketch per column and merges them map-side."""
-    sketch = F.theta_sketch_estimate(F.theta_sketch_agg("value", SKETCH_BITS))
+    task keeps one small sketch per column and merges them map-side.  Hashes go
+    in rather than values, as sketches pass over empty text."""
+    sketch = F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64("value"), SKETCH_BITS))
     uniques = _as_pairs(df, df.columns).groupBy("column").agg(sketch.alias("unique_count"))
     nulls = _null_counts(df, dataset)
     return nulls.join(uniques, "column", "left").select(
