@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerline.session import materialize
@@ -17,20 +17,27 @@ def packed(stored: DataFrame) -> DataFrame:
     return stored.coalesce(1 + stored.count() // ROWS_A_TASK)
 
 
+def _links(*pairs: tuple[str, str]) -> Column:
+    """One row for each pair of columns; unlike a union, this keeps the partitioning."""
+    return F.inline(F.array(*[F.struct(F.col(a).alias("high"), F.col(b).alias("low")) for a, b in pairs]))
+
+
 def _toward_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     """Connect every node's neighbours with the smallest node among them.
 
     With ``both_ways`` a node sees all neighbours and moves the larger ones;
     without, it sees only smaller ones and moves itself along.
     """
-    seen = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low"))) if both_ways else links
+    seen = links.select(_links(("high", "low"), ("low", "high"))) if both_ways else links
     least = seen.groupBy("high").agg(F.least(F.min("low"), F.first("high")).alias("least"))
     moved = seen.join(least, "high")
-    own = least.select(F.col("high"), F.col("least").alias("low"))
-    if both_ways:
-        moved = moved.where(F.col("low") > F.col("high"))
-    links = moved.select(F.col("low").alias("high"), F.col("least").alias("low")).unionByName(own)
-    return links.where(F.col("high") > F.col("low")).distinct()
+    if both_ways:  # smaller neighbours stay where they are
+        moved = moved.withColumn("low", F.greatest("low", "high"))
+    return moved.select(_links(("low", "least"), ("high", "least"))).where("high > low").distinct()
+
+
+def _fingerprint(links: DataFrame) -> Row:
+    return links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
 
 
 def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -41,13 +48,9 @@ def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
     takes a number of passes that grows with the logarithm of the graph.
     """
     a, b = F.col(left), F.col(right)
-    now = materialize(links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct(), "links")
-    now = packed(now)
-    while True:
-        after = packed(materialize(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False), "links"))
-        tell = [F.count("*").alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)")).alias("sum")]
-        if after.agg(*tell).first() == now.agg(*tell).first():
-            break
-        now = after
-    nodes = after.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    return nodes.unionByName(after.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct())
+    now = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
+    now, before = packed(materialize(now, "links")), None
+    while before != (after := _fingerprint(now)):
+        before = after
+        now = packed(materialize(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False), "links"))
+    return now.select(_links(("high", "low"), ("low", "low"))).select(F.col("high").alias("node"), F.col("low").alias("component")).distinct()

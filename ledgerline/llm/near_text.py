@@ -170,7 +170,7 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
         if pairs.isEmpty():
             break
         found = materialize(_near(pairs, texts, weights, similarity), "near")
-        links = found if links is None else links.unionByName(found)
+        links = packed(found if links is None else links.unionByName(found))
         classes = component_labels(links, "a", "b")
 
     placed = drawn.select("copy", "id").join(classes, F.col("copy") == F.col("node"), "left").select("copy", "id", F.coalesce("component", "copy").alias("class"))
