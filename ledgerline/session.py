@@ -59,7 +59,7 @@ def materialize(df: DataFrame, name: str = "table") -> DataFrame:
         df.write.mode("errorifexists").parquet(path)
     finally:
         spark.sparkContext.setJobDescription(None)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # known, so no job has to look it up
 
 
 def spread(df: DataFrame) -> DataFrame:
