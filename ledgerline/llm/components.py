@@ -36,8 +36,11 @@ def _toward_smallest(links: DataFrame, both_ways: bool) -> DataFrame:
     return moved.select(_links(("low", "least"), ("high", "least"))).where("high > low").distinct()
 
 
-def _fingerprint(links: DataFrame) -> Row:
-    return links.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+def _stored(links: DataFrame) -> tuple[DataFrame, Row]:
+    """The links written and packed, and what tells them from others."""
+    links = materialize(links, "links")
+    tell = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+    return links.coalesce(1 + tell["n"] // ROWS_A_TASK), tell
 
 
 def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -49,8 +52,8 @@ def component_labels(links: DataFrame, left: str, right: str) -> DataFrame:
     """
     a, b = F.col(left), F.col(right)
     now = links.where(a != b).select(F.greatest(a, b).alias("high"), F.least(a, b).alias("low")).distinct()
-    now, before = packed(materialize(now, "links")), None
-    while before != (after := _fingerprint(now)):
-        before = after
-        now = packed(materialize(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False), "links"))
+    (now, tell), before = _stored(now), None
+    while tell != before:
+        before = tell
+        now, tell = _stored(_toward_smallest(_toward_smallest(now, both_ways=True), both_ways=False))
     return now.select(_links(("high", "low"), ("low", "low"))).select(F.col("high").alias("node"), F.col("low").alias("component")).distinct()

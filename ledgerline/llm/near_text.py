@@ -154,7 +154,7 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
     members = packed(materialize(members.join(shared, "bucket"), "buckets"))
     texts = materialize(rows.join(members.select("copy").distinct(), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"]), "candidates")
 
-    links, classes = None, members.select(F.col("copy").alias("node"), F.col("copy").alias("component")).limit(0)
+    classes = members.select(F.col("copy").alias("node"), F.col("copy").alias("component")).limit(0)
     for step in range(LEADER_ROUNDS + 1):
         placed = members.join(classes, F.col("copy") == F.col("node"), "left").select("bucket", "copy", F.coalesce("component", "copy").alias("class"))
         order = F.xxhash64("copy", F.lit(step))
@@ -170,8 +170,8 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
         if pairs.isEmpty():
             break
         found = materialize(_near(pairs, texts, weights, similarity), "near")
-        links = packed(found if links is None else links.unionByName(found))
-        classes = component_labels(links, "a", "b")
+        known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))  # links that hold the same classes together
+        classes = component_labels(packed(known.unionByName(found)), "a", "b")
 
     placed = drawn.select("copy", "id").join(classes, F.col("copy") == F.col("node"), "left").select("copy", "id", F.coalesce("component", "copy").alias("class"))
     first = placed.groupBy("class").agg(F.min(F.struct(F.col("id").isNull(), "id", "copy")).alias("first"))
