@@ -25,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.components import component_labels, packed
@@ -109,18 +109,21 @@ class Sampler:
 
 
 def _bands(df: DataFrame, weights: Broadcast) -> DataFrame:
-    """``copy`` (digest of the text), ``id`` and the bands of every document."""
+    """``copy`` (digest of the text), ``id``, and as ``drawn`` the bands of every
+    document and what all its shingles weigh."""
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("struct<bands:array<long>,weight:double>")
     def draw(texts: pa.Array) -> pa.Array:
-        sampler, out = Sampler(), []
+        sampler, bands, totals = Sampler(), [], []
         for start in range(0, len(texts), 256):
             words, ends = word_hashes([(t or "").encode() for t in texts[start : start + 256].to_pylist()])
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                out.append(sampler.bands(*weighted_shingles(words[a:b], weights.value)) if b > a else None)
-        return pa.array(out, pa.list_(pa.int64()))
+                hashes, weighs = weighted_shingles(words[a:b], weights.value)
+                bands.append(sampler.bands(hashes, weighs) if b > a else None)
+                totals.append(float(weighs.sum(dtype=np.float64)))
+        return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(totals, pa.float64())], ["bands", "weight"])
 
-    return df.select("copy", "id", draw("text").alias("bands"))
+    return df.select("copy", "id", draw("text").alias("drawn"))
 
 
 def _near(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
@@ -141,34 +144,39 @@ def _near(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: fl
     return pairs.join(left, "a").join(right, "b").where(jaccard("a_text", "b_text") >= similarity).select("a", "b")
 
 
+def _may_be_near(weight: str, other: str, similarity: float) -> Column:
+    """Two sets cannot be more similar than their total weights are."""
+    return F.least(weight, other) >= F.greatest(weight, other) * (similarity - 1e-6)
+
+
 def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``df``: ``key``, ``copy`` (digest of its text),
     ``class_id`` (smallest key of its class) and ``kept``, true for the document
     of that key, or for one text of a class without keys."""
     rows = df.select(F.md5(F.coalesce(text, F.lit(""))).alias("copy"), F.col(key).alias("id"), F.col(text).alias("text"))
     weights = df.sparkSession.sparkContext.broadcast(word_weights(df, text))
-    drawn = materialize(_bands(rows, weights), "bands")
-    each = drawn.where(F.col("bands").isNotNull()).groupBy("copy").agg(F.first("bands").alias("bands"))
-    members = each.select("copy", F.explode("bands").alias("bucket"))
+    drawn = materialize(_bands(rows, weights), "bands").select("copy", "id", "drawn.*")
+    each = drawn.where(F.col("bands").isNotNull()).groupBy("copy").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
+    members = each.select("copy", "weight", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     members = packed(materialize(members.join(shared, "bucket"), "buckets"))
     texts = materialize(rows.join(members.select("copy").distinct(), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"]), "candidates")
 
     classes = members.select(F.col("copy").alias("node"), F.col("copy").alias("component")).limit(0)
     for step in range(LEADER_ROUNDS + 1):
-        placed = members.join(classes, F.col("copy") == F.col("node"), "left").select("bucket", "copy", F.coalesce("component", "copy").alias("class"))
+        placed = members.join(classes, F.col("copy") == F.col("node"), "left").select("bucket", "copy", "weight", F.coalesce("component", "copy").alias("class"))
         order = F.xxhash64("copy", F.lit(step))
-        open_ = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min_by(F.struct("copy", "class"), order).alias("leader"))
+        open_ = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min_by(F.struct("copy", "class", "weight"), order).alias("leader"))
         open_ = open_.where("low != high")
         if step < LEADER_ROUNDS:
-            pairs = placed.join(open_, "bucket").where("class != leader.class").select("copy", F.col("leader.copy").alias("other"))
+            pairs = placed.join(open_, "bucket").where("class != leader.class").where(_may_be_near("weight", "leader.weight", similarity)).select("copy", F.col("leader.copy").alias("other"))
         else:
             left = placed.join(open_, "bucket", "left_semi")
-            right = left.select("bucket", F.col("copy").alias("other"), F.col("class").alias("other_class"))
-            pairs = left.join(right, "bucket").where("class < other_class")
+            right = left.select("bucket", F.col("copy").alias("other"), F.col("class").alias("other_class"), F.col("weight").alias("other_weight"))
+            pairs = left.join(right, "bucket").where("class < other_class").where(_may_be_near("weight", "other_weight", similarity))
         pairs = materialize(pairs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct(), "pairs")
         if pairs.isEmpty():
-            break
+            continue
         found = materialize(_near(pairs, texts, weights, similarity), "near")
         known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))  # links that hold the same classes together
         classes = component_labels(packed(known.unionByName(found)), "a", "b")
