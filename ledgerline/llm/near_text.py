@@ -9,8 +9,12 @@ count as near only when their exact weighted Jaccard similarity, from the whole
 texts, reaches the threshold.  Classes are the connected components.
 
 Exact copies count once.  In a bucket of candidates each text is first compared
-with one leader; only texts that are then still in different classes are
-compared with each other, so a large group of copies stays linear in its size.
+with one leader, the text that meets most others.  Two texts that are not both
+near the leader can hardly be near each other by what they share with it: they
+must also share shingles that the leader lacks.  What is still in different
+classes is therefore dealt anew into buckets by the rarest of those shingles, and
+only inside these are texts compared with each other.  A large group of copies
+that each have their own changes so stays linear in its size.
 
 Defined cases: a text of fewer than five words is one shingle; null texts and
 texts without words are classes of their own, shared by exact copies only;
@@ -20,7 +24,8 @@ documents only has no id.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +42,7 @@ BANDS, ROWS = 12, 3  # at a similarity of 0.8, two texts share a band with a cha
 WORD_CELLS = 1 << 18  # counters of document frequency; words that share one look a little more common
 SLICE = 1 << 14
 VARIATES = 1 << 14  # random numbers kept for each draw; shingles are dealt over them
-LEADER_ROUNDS = 3
+SLACK = 1e-6  # relative; covers rounding where a bound may only leave out what it is sure of
 
 
 def word_weights(df: DataFrame, text: str) -> np.ndarray:
@@ -74,14 +79,14 @@ def word_weights(df: DataFrame, text: str) -> np.ndarray:
     return np.log1p(cells[-1] / np.maximum(cells[:-1], 1)).astype(np.float32)
 
 
-def weighted_shingles(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of a text, ascending by hash, and what each weighs."""
+def weighted_shingles(words: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct shingles of a text, ascending by hash, what each weighs, and how often it occurs."""
     length = min(SHINGLE_WORDS, len(words))
     if not length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.float32)
+        return np.zeros(0, np.uint64), np.zeros(0, np.float32), np.zeros(0, np.int64)
     hashes, first, times = np.unique(run_hashes(words, length), return_index=True, return_counts=True)
     sums = np.concatenate(([0.0], np.cumsum(weights[(words % np.uint64(WORD_CELLS)).astype(np.int64)], dtype=np.float64)))
-    return hashes, (times * (sums[first + length] - sums[first]) / length).astype(np.float32)
+    return hashes, (times * (sums[first + length] - sums[first]) / length).astype(np.float32), times
 
 
 class Sampler:
@@ -118,7 +123,7 @@ def _bands(df: DataFrame, weights: Broadcast) -> DataFrame:
         for start in range(0, len(texts), 256):
             words, ends = word_hashes([(t or "").encode() for t in texts[start : start + 256].to_pylist()])
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
-                hashes, weighs = weighted_shingles(words[a:b], weights.value)
+                hashes, weighs, _ = weighted_shingles(words[a:b], weights.value)
                 bands.append(sampler.bands(hashes, weighs) if b > a else None)
                 totals.append(float(weighs.sum(dtype=np.float64)))
         return pa.StructArray.from_arrays([pa.array(bands, pa.list_(pa.int64())), pa.array(totals, pa.float64())], ["bands", "weight"])
@@ -126,27 +131,114 @@ def _bands(df: DataFrame, weights: Broadcast) -> DataFrame:
     return df.select("copy", "id", draw("text").alias("drawn"))
 
 
+def _shingler(weights: np.ndarray) -> Callable[[str], tuple[np.ndarray, np.ndarray, np.ndarray, float]]:
+    """Weighted shingles of a text and their sum; the last texts read are kept, for
+    pairs that share one mostly follow each other."""
+
+    @lru_cache(maxsize=32)
+    def read(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+        hashes, weighs, times = weighted_shingles(word_hashes([text.encode()])[0], weights)
+        return hashes, weighs, times, float(weighs.sum(dtype=np.float64))
+
+    return read
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    left, right = (texts.select(F.col("copy").alias(side), F.col("text").alias(f"{side}_text")) for side in ("a", "b"))
+    return pairs.join(left, "a").join(right, "b")
+
+
 def _near(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
     """The pairs whose weighted Jaccard similarity reaches the threshold."""
 
     @F.arrow_udf("double")
     def jaccard(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(left.to_pylist(), right.to_pylist(), strict=True):
-            words, ends = word_hashes([a.encode(), b.encode()])
-            (h1, w1), (h2, w2) = (weighted_shingles(w, weights.value) for w in (words[: ends[1]], words[ends[1] :]))
+        read, out = _shingler(weights.value), []
+        for a, b in zip(left, right, strict=True):
+            (h1, w1, _, all1), (h2, w2, _, all2) = read(a.as_py()), read(b.as_py())
             _, i, j = np.intersect1d(h1, h2, assume_unique=True, return_indices=True)
             shared = float(np.minimum(w1[i], w2[j]).sum(dtype=np.float64))
-            out.append(shared / (float(w1.sum(dtype=np.float64) + w2.sum(dtype=np.float64)) - shared))
+            out.append(shared / (all1 + all2 - shared))
         return pa.array(out, pa.float64())
 
-    left, right = (texts.select(F.col("copy").alias(side), F.col("text").alias(f"{side}_text")) for side in ("a", "b"))
-    return pairs.join(left, "a").join(right, "b").where(jaccard("a_text", "b_text") >= similarity).select("a", "b")
+    return _with_texts(pairs, texts).where(jaccard("a_text", "b_text") >= similarity).select("a", "b")
+
+
+def _against_leader(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
+    """For text ``a`` and leader ``b``: their similarity, the weight they share, and
+    as ``own`` the rarest shingles of which ``a`` has more than the leader.
+
+    A text near ``a`` shares at least ``similarity`` of its weight, so of shingles
+    in one fixed order it cannot miss all that come before the rest of that weight.
+    """
+
+    @F.arrow_udf("struct<jaccard:double,shared:double,own:array<long>>")
+    def compare(members: pa.Array, leaders: pa.Array) -> pa.Array:
+        read, jaccards, shares, owns = _shingler(weights.value), [], [], []
+        for a, b in zip(members, leaders, strict=True):
+            (h1, w1, times, all1), (h2, w2, _, all2) = read(a.as_py()), read(b.as_py())
+            _, i, j = np.intersect1d(h1, h2, assume_unique=True, return_indices=True)
+            more = w1.astype(np.float64)
+            more[i] -= np.minimum(w1[i], w2[j])
+            shared = all1 - float(more.sum())
+            own = np.flatnonzero(more > SLACK * w1)
+            own = own[np.lexsort((h1[own], -np.round(w1[own] / times[own], 3)))]
+            before = np.cumsum(more[own]) - more[own]
+            jaccards.append(shared / (all1 + all2 - shared))
+            shares.append(shared)
+            owns.append(h1[own[before <= (1 - similarity + SLACK) * all1]].view(np.int64))
+        columns = [pa.array(jaccards, pa.float64()), pa.array(shares, pa.float64()), pa.array(owns, pa.list_(pa.int64()))]
+        return pa.StructArray.from_arrays(columns, ["jaccard", "shared", "own"])
+
+    return _with_texts(pairs, texts).select("a", "b", compare("a_text", "b_text").alias("found")).select("a", "b", "found.*")
 
 
 def _may_be_near(weight: str, other: str, similarity: float) -> Column:
     """Two sets cannot be more similar than their total weights are."""
-    return F.least(weight, other) >= F.greatest(weight, other) * (similarity - 1e-6)
+    return F.least(weight, other) >= F.greatest(weight, other) * (similarity - SLACK)
+
+
+def _ordered(one: str, other: str) -> list[Column]:
+    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+
+
+def _classed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    return members.join(classes, F.col("copy") == F.col("node"), "left").select(*members.columns, F.coalesce("component", "copy").alias("class"))
+
+
+def _open(classed: DataFrame) -> DataFrame:
+    """The buckets that hold several classes."""
+    return classed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min("weight").alias("lightest")).where("low != high")
+
+
+def _dealt_anew(members: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> tuple[DataFrame, DataFrame]:
+    """Classes after comparing each bucket with its leader, and smaller buckets that
+    still hold every near pair of different classes."""
+    met = members.groupBy("copy").agg(F.sum("n").alias("met"))
+    rank = F.struct("met", "copies", -F.col("weight"), "copy")  # changes make a text rarer and heavier than its source
+    leaders = members.join(met, "copy").groupBy("bucket").agg(F.max(rank).alias("first")).select("bucket", F.col("first.copy").alias("leader"))
+    led = packed(materialize(members.join(leaders, "bucket").select("bucket", "copy", "weight", "leader"), "led"))
+    pairs = led.where("copy != leader").select(F.col("copy").alias("a"), F.col("leader").alias("b")).distinct()
+    compared = materialize(_against_leader(pairs, texts, weights, similarity), "leaders")
+    near = compared.where(F.col("jaccard") >= similarity).select(*_ordered("a", "b")).distinct()
+    classes = component_labels(packed(materialize(near, "near")), "a", "b")
+
+    placed = _classed(led, classes)
+    placed = placed.join(_open(placed).select("bucket", "lightest"), "bucket")
+    used = placed.select(F.col("copy").alias("a"), F.col("leader").alias("b"), "weight").distinct()
+    by_own = used.join(compared.select("a", "b", "own"), ["a", "b"]).select(F.explode("own").alias("bucket"), F.col("a").alias("copy"), "weight").distinct()
+
+    # Without such shingles two texts share no more than the lesser does with the leader:
+    # that makes them near only if the other text is light enough.
+    most = F.coalesce("shared", "weight") * ((1 + similarity) / similarity + SLACK) - F.col("weight")
+    reach = placed.join(compared.select(F.col("a").alias("copy"), F.col("b").alias("leader"), "shared"), ["copy", "leader"], "left").withColumn("most", most)
+    leader_class = _classed(led.select(F.col("leader").alias("copy")).distinct(), classes).select(F.col("copy").alias("leader"), F.col("class").alias("leader_class"))
+    apart = reach.join(leader_class, "leader").where("class != leader_class and most >= lightest")
+    other = reach.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("copy", "weight", "most", "class")])
+    light = apart.join(other, "bucket").where("class != other_class and most >= other_weight and other_most >= weight")
+    light = light.select(F.least("copy", "other_copy").alias("a"), F.greatest("copy", "other_copy").alias("b"), F.struct("copy", "weight").alias("one"), F.struct(F.col("other_copy").alias("copy"), F.col("other_weight").alias("weight")).alias("two"))
+    by_pair = light.select(F.xxhash64("a", "b").alias("bucket"), F.inline(F.array("one", "two"))).distinct()
+    return classes, packed(materialize(by_own.unionByName(by_pair), "dealt"))
 
 
 def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -156,25 +248,23 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
     rows = df.select(F.md5(F.coalesce(text, F.lit(""))).alias("copy"), F.col(key).alias("id"), F.col(text).alias("text"))
     weights = df.sparkSession.sparkContext.broadcast(word_weights(df, text))
     drawn = materialize(_bands(rows, weights), "bands").select("copy", "id", "drawn.*")
-    each = drawn.where(F.col("bands").isNotNull()).groupBy("copy").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"))
-    members = each.select("copy", "weight", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    each = drawn.where(F.col("bands").isNotNull()).groupBy("copy").agg(F.first("bands").alias("bands"), F.first("weight").alias("weight"), F.count("*").alias("copies"))
+    members = each.select("copy", "weight", "copies", F.explode("bands").alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = packed(materialize(members.join(shared, "bucket"), "buckets"))
     texts = materialize(rows.join(members.select("copy").distinct(), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"]), "candidates")
 
-    classes = members.select(F.col("copy").alias("node"), F.col("copy").alias("component")).limit(0)
-    for step in range(LEADER_ROUNDS + 1):
-        placed = members.join(classes, F.col("copy") == F.col("node"), "left").select("bucket", "copy", "weight", F.coalesce("component", "copy").alias("class"))
-        order = F.xxhash64("copy", F.lit(step))
-        open_ = placed.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high"), F.min_by(F.struct("copy", "class", "weight"), order).alias("leader"))
-        open_ = open_.where("low != high")
-        if step < LEADER_ROUNDS:
-            pairs = placed.join(open_, "bucket").where("class != leader.class").where(_may_be_near("weight", "leader.weight", similarity)).select("copy", F.col("leader.copy").alias("other"))
+    classes, members = _dealt_anew(members, texts, weights, similarity)
+    for compare_all in (False, True):
+        placed = _classed(members, classes)
+        placed = placed.join(_open(placed).select("bucket"), "bucket")
+        if compare_all:
+            other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("copy", "weight", "class")])
         else:
-            left = placed.join(open_, "bucket", "left_semi")
-            right = left.select("bucket", F.col("copy").alias("other"), F.col("class").alias("other_class"), F.col("weight").alias("other_weight"))
-            pairs = left.join(right, "bucket").where("class < other_class").where(_may_be_near("weight", "other_weight", similarity))
-        pairs = materialize(pairs.select(F.least("copy", "other").alias("a"), F.greatest("copy", "other").alias("b")).distinct(), "pairs")
+            leader = F.min_by(F.struct("copy", "weight", "class"), F.xxhash64("copy")).alias("leader")
+            other = placed.groupBy("bucket").agg(leader).select("bucket", *[F.col(f"leader.{c}").alias(f"other_{c}") for c in ("copy", "weight", "class")])
+        pairs = placed.join(other, "bucket").where("class != other_class").where(_may_be_near("weight", "other_weight", similarity))
+        pairs = materialize(pairs.select(*_ordered("copy", "other_copy")).distinct(), "pairs")
         if pairs.isEmpty():
             continue
         found = materialize(_near(pairs, texts, weights, similarity), "near")
