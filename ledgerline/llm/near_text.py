@@ -166,15 +166,16 @@ def _near(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: fl
 
 def _against_leader(pairs: DataFrame, texts: DataFrame, weights: Broadcast, similarity: float) -> DataFrame:
     """For text ``a`` and leader ``b``: their similarity, the weight they share, and
-    as ``own`` the rarest shingles of which ``a`` has more than the leader.
+    as ``own`` the rarest shingles of which ``a`` has more than the leader, each with
+    the weight that ``a`` has more in it and all later ones (``rest``).
 
     A text near ``a`` shares at least ``similarity`` of its weight, so of shingles
     in one fixed order it cannot miss all that come before the rest of that weight.
     """
 
-    @F.arrow_udf("struct<jaccard:double,shared:double,own:array<long>>")
+    @F.arrow_udf("struct<jaccard:double,shared:double,own:array<struct<shingle:long,rest:float>>>")
     def compare(members: pa.Array, leaders: pa.Array) -> pa.Array:
-        read, jaccards, shares, owns = _shingler(weights.value), [], [], []
+        read, jaccards, shares, owns, rests, ends = _shingler(weights.value), [], [], [], [], [0]
         for a, b in zip(members, leaders, strict=True):
             (h1, w1, times, all1), (h2, w2, _, all2) = read(a.as_py()), read(b.as_py())
             _, i, j = np.intersect1d(h1, h2, assume_unique=True, return_indices=True)
@@ -186,9 +187,13 @@ def _against_leader(pairs: DataFrame, texts: DataFrame, weights: Broadcast, simi
             before = np.cumsum(more[own]) - more[own]
             jaccards.append(shared / (all1 + all2 - shared))
             shares.append(shared)
-            owns.append(h1[own[before <= (1 - similarity + SLACK) * all1]].view(np.int64))
-        columns = [pa.array(jaccards, pa.float64()), pa.array(shares, pa.float64()), pa.array(owns, pa.list_(pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["jaccard", "shared", "own"])
+            first = before <= (1 - similarity + SLACK) * all1
+            owns.append(h1[own[first]].view(np.int64))
+            rests.append((all1 - shared - before[first]).astype(np.float32))
+            ends.append(ends[-1] + len(owns[-1]))
+        each = [pa.array(np.concatenate([np.zeros(0, kind), *parts])) for kind, parts in ((np.int64, owns), (np.float32, rests))]
+        lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(each, ["shingle", "rest"]))
+        return pa.StructArray.from_arrays([pa.array(jaccards, pa.float64()), pa.array(shares, pa.float64()), lists], ["jaccard", "shared", "own"])
 
     return _with_texts(pairs, texts).select("a", "b", compare("a_text", "b_text").alias("found")).select("a", "b", "found.*")
 
@@ -198,6 +203,13 @@ def _may_be_near(weight: str, other: str, similarity: float) -> Column:
     return F.least(weight, other) >= F.greatest(weight, other) * (similarity - SLACK)
 
 
+def _may_share_enough(similarity: float) -> Column:
+    """Two texts of one bucket share at most what both share with their leader, and of
+    other shingles what follows the first that they have in common."""
+    most = F.least("shared", "other_shared") + F.least("rest", "other_rest")
+    return most >= (F.col("weight") + F.col("other_weight")) * (similarity / (1 + similarity) - SLACK)
+
+
 def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
 
@@ -226,7 +238,8 @@ def _dealt_anew(members: DataFrame, texts: DataFrame, weights: Broadcast, simila
     placed = _classed(led, classes)
     placed = placed.join(_open(placed).select("bucket", "lightest"), "bucket")
     used = placed.select(F.col("copy").alias("a"), F.col("leader").alias("b"), "weight").distinct()
-    by_own = used.join(compared.select("a", "b", "own"), ["a", "b"]).select(F.explode("own").alias("bucket"), F.col("a").alias("copy"), "weight").distinct()
+    by_own = used.join(compared.select("a", "b", "shared", "own"), ["a", "b"]).select(F.col("a").alias("copy"), "b", "weight", "shared", F.inline("own"))
+    by_own = by_own.select(F.xxhash64("b", "shingle").alias("bucket"), "copy", "weight", "shared", "rest")
 
     # Without such shingles two texts share no more than the lesser does with the leader:
     # that makes them near only if the other text is light enough.
@@ -238,6 +251,7 @@ def _dealt_anew(members: DataFrame, texts: DataFrame, weights: Broadcast, simila
     light = apart.join(other, "bucket").where("class != other_class and most >= other_weight and other_most >= weight")
     light = light.select(F.least("copy", "other_copy").alias("a"), F.greatest("copy", "other_copy").alias("b"), F.struct("copy", "weight").alias("one"), F.struct(F.col("other_copy").alias("copy"), F.col("other_weight").alias("weight")).alias("two"))
     by_pair = light.select(F.xxhash64("a", "b").alias("bucket"), F.inline(F.array("one", "two"))).distinct()
+    by_pair = by_pair.select("*", F.col("weight").alias("shared"), F.lit(0.0).cast("float").alias("rest"))
     return classes, packed(materialize(by_own.unionByName(by_pair), "dealt"))
 
 
@@ -255,15 +269,17 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, key: str = "doc_id",
     texts = materialize(rows.join(members.select("copy").distinct(), "copy", "left_semi").select("copy", "text").dropDuplicates(["copy"]), "candidates")
 
     classes, members = _dealt_anew(members, texts, weights, similarity)
+    columns = ["copy", "weight", "shared", "rest", "class"]
     for compare_all in (False, True):
         placed = _classed(members, classes)
         placed = placed.join(_open(placed).select("bucket"), "bucket")
         if compare_all:
-            other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in ("copy", "weight", "class")])
+            other = placed.select("bucket", *[F.col(c).alias(f"other_{c}") for c in columns])
         else:
-            leader = F.min_by(F.struct("copy", "weight", "class"), F.xxhash64("copy")).alias("leader")
-            other = placed.groupBy("bucket").agg(leader).select("bucket", *[F.col(f"leader.{c}").alias(f"other_{c}") for c in ("copy", "weight", "class")])
-        pairs = placed.join(other, "bucket").where("class != other_class").where(_may_be_near("weight", "other_weight", similarity))
+            leader = F.min_by(F.struct(*columns), F.xxhash64("copy")).alias("leader")
+            other = placed.groupBy("bucket").agg(leader).select("bucket", *[F.col(f"leader.{c}").alias(f"other_{c}") for c in columns])
+        pairs = placed.join(other, "bucket").where("class < other_class" if compare_all else "class != other_class")
+        pairs = pairs.where(_may_be_near("weight", "other_weight", similarity) & _may_share_enough(similarity))
         pairs = materialize(pairs.select(*_ordered("copy", "other_copy")).distinct(), "pairs")
         if pairs.isEmpty():
             continue

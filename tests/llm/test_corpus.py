@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm import disclosure, mixing, near_text, passages, preferences, toxicity
 from ledgerline.llm.components import component_labels
+from ledgerline.llm.shingles import word_hashes
 
 WORDS = [a + b + c for a in "bdfgklmn" for b in "aeiou" for c in ("n", "rs", "t", "lk")]
 
@@ -61,6 +62,39 @@ def test_near_duplicates(spark):
     assert near_text.near_duplicates(df.limit(0)).count() == 0
 
 
+def classes_of_all_pairs(texts, weights):
+    """Smallest index of each text's class, by comparing every pair of texts."""
+    bags = []
+    for text in texts:
+        hashes, weighs, _ = near_text.weighted_shingles(word_hashes([text.encode()])[0], weights)
+        bags.append(dict(zip(hashes.tolist(), weighs.tolist(), strict=True)))
+    group = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            shared = sum(min(a[h], b[h]) for h in a.keys() & b.keys())
+            if shared >= 0.8 * (sum(a.values()) + sum(b.values()) - shared):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return dict(enumerate(group))
+
+
+def test_near_duplicates_in_one_large_group(spark):
+    """Copies with changes of their own, words left out, or changes that a few share."""
+    base, texts = prose(3, 150).split(), []
+    for i in range(240):
+        pick, words = random.Random(i), list(base)
+        for place in pick.sample(range(150), i % 9):
+            words[place] = f"own{i}" if i % 3 else ""
+        if i % 4 == 0:  # far from the source, near each other
+            shift = i % 5 * 20
+            words[shift : shift + 40] = prose(i % 5, 40).split()
+        texts.append(" ".join(words))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = classes_of_all_pairs(texts, near_text.word_weights(df, "text"))
+    assert 20 < len(set(expected.values())) < 220
+    assert {r.doc_id: r.class_id for r in near_text.near_duplicates(df).collect()} == expected
+
+
 def test_toxicity_learns_terms(spark):
     # Made-up insults; inflected ones share their first letters.
     rows = [(i, prose(i, 40) + (f" grobbel{'abcde'[i % 5]}" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
