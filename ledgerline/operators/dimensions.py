@@ -1,9 +1,9 @@
 """Dimensions of the star schema, with gap-free ids in business order.
 
 Inputs are staged lines that already carry their line id (source order).
-Products, customers and suppliers grow with the data and are numbered with
-the distributed id assignment; calendar days, type codes and regions are
-bounded by the business and use a single window.
+All but the calendar are numbered with the distributed id assignment: even
+regions and type codes are free text and can grow with the data.  Only calendar
+days are bounded and use a single window.
 """
 
 from __future__ import annotations
@@ -112,7 +112,7 @@ def dim_wilaya(sales_lines: DataFrame) -> DataFrame:
         .where(F.col("wilaya_name").isNotNull() & (F.col("wilaya_name") != ""))
         .distinct()
     )
-    return first_column(with_bounded_ids(names, ["wilaya_name"], "wilaya_id"), "wilaya_id")
+    return first_column(with_sequential_ids(names, ["wilaya_name"], "wilaya_id"), "wilaya_id")
 
 
 def _type_dimension(lines: DataFrame, code_col: str, labels: DataFrame, defaults: DataFrame, id_col: str, label_col: str):
@@ -128,7 +128,7 @@ def _type_dimension(lines: DataFrame, code_col: str, labels: DataFrame, defaults
         .join(fallback, codes[code_col] == fallback["__k2"], "left")
         .select(code_col, F.coalesce("__mapped", "__default", code_col).alias(label_col))
     )
-    return first_column(with_bounded_ids(labelled, [code_col], id_col), id_col)
+    return first_column(with_sequential_ids(labelled, [code_col], id_col), id_col)
 
 
 def dim_typevente(sales_lines: DataFrame, labels: DataFrame, defaults: DataFrame) -> DataFrame:

@@ -73,8 +73,8 @@ def with_sequential_ids(
 
 
 def with_bounded_ids(df: DataFrame, order: Sequence[Column | str], id_col: str) -> DataFrame:
-    """1..N by a global window, for tables whose size the business bounds
-    (calendar days, type codes, regions); their rows fit in one task."""
+    """1..N by a global window, for calendar days: a table whose size is
+    bounded, so its rows fit in one task."""
     w = Window.orderBy(*_order_cols(order))
     return df.withColumn(id_col, F.row_number().over(w).cast("bigint"))
 

@@ -147,20 +147,14 @@ def avg_cost_trend(ledger: DataFrame) -> DataFrame:
 
 
 def margin_heatmap(margins: DataFrame) -> DataFrame:
-    """Category × region grid of gross margin, empty cells 0.
-
-    A pivot on the region id (regions are bounded by the business) gives
-    every category a cell for every region present; the cells are then
-    unpivoted back to rows and the ids mapped to region names."""
+    """Category × region grid of gross margin, empty cells 0: by its definition
+    every category present with every region present."""
     present = margins.where(F.col("category").isNotNull() & F.col("wilaya_name").isNotNull())
-    regions = present.select("wilaya_id", "wilaya_name").distinct()
-    ids = [r[0] for r in regions.select("wilaya_id").orderBy("wilaya_id").collect()]
-    if not ids:
-        return margins.sparkSession.createDataFrame([], "category string, wilaya_name string, gross_margin_value double")
-    wide = present.groupBy("category").pivot("wilaya_id", ids).agg(sum0("gross_margin_value")).fillna(0.0)
-    cells = wide.unpivot(["category"], [str(i) for i in ids], "__wid", "gross_margin_value")
-    named = cells.join(F.broadcast(regions), cells["__wid"].cast("bigint") == regions["wilaya_id"])
-    return named.select("category", "wilaya_name", F.col("gross_margin_value").cast("double"))
+    cells = present.groupBy("category", "wilaya_id").agg(sum0("gross_margin_value").cast("double").alias("value"))
+    grid = present.select("category").distinct().crossJoin(present.select("wilaya_id", "wilaya_name").distinct())
+    return grid.join(cells, ["category", "wilaya_id"], "left").select(
+        "category", "wilaya_name", F.coalesce("value", F.lit(0.0)).alias("gross_margin_value")
+    )
 
 
 MATRIX_MEASURES = ("revenue", "cogs", "gross_margin_value", "gross_margin_pct", "sold_qty")

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from ledgerline.functions.cleaning import fold_accents
-from ledgerline.operators import analysis, inventory, quality, report_model
+from ledgerline.operators import analysis, inventory, margins, quality, report_model
 from ledgerline.plans import outputs
 
 
@@ -61,3 +61,11 @@ def test_extracts_bind_their_own_header(spark, tmp_path):
     rows = read_csv_extracts(spark, str(tmp_path)).collect()
     assert sorted((r.source_file, r.source_row) for r in rows) == [("site a/one.csv", 1), ("site a/one.csv", 2), ("two.csv", 1), ("two.csv", 2)]
     assert all(r[column] == f"{head}\n{r.source_row}" for r in rows for column, head in zip(PURCHASE_COLUMNS, heads, strict=True))
+
+
+def test_margin_heatmap_fills_every_cell(spark):
+    rows = [("Ink", 1, "Alger", 5.0), ("Ink", 1, "Alger", 2.5), ("Laptop", 2, "alger", None), (None, 3, "Oran", 9.0), ("Laptop", 4, None, 9.0)]
+    margins_in = spark.createDataFrame(rows, "category string, wilaya_id long, wilaya_name string, gross_margin_value double")
+    got = {tuple(r) for r in margins.margin_heatmap(margins_in).collect()}
+    assert got == {("Ink", "Alger", 7.5), ("Ink", "alger", 0.0), ("Laptop", "Alger", 0.0), ("Laptop", "alger", 0.0)}
+    assert margins.margin_heatmap(margins_in.limit(0)).count() == 0
