@@ -11,7 +11,8 @@ Everything is built-in Spark SQL.  Positions are code points, end exclusive.
 
 Defined cases: null text is read as empty text and stays null when hidden; spans
 of different kinds may overlap, and the one that starts first hides the rest;
-repeated copies of one passage count as one piece of evidence.
+repeated copies of one passage count as one piece of evidence, and copies of one
+text as one document.
 """
 
 from __future__ import annotations
@@ -98,28 +99,32 @@ def personal_spans(text: Column, kind: str) -> Column:
 
 def disclosing_words(found: DataFrame, limits: Limits) -> DataFrame:
     """``word``: those that disclose some entity.  ``found`` has ``text`` and ``base``."""
-    texts = found.select(F.coalesce("text", F.lit("")).alias("text"), "base")
-    entity = texts.where(F.size("base") > 0).select("text", F.explode("base").alias("span")).select(
+    texts = found.select(F.coalesce("text", F.lit("")).alias("text"), "base").withColumn("digest", F.md5("text"))
+    entity = texts.where(F.size("base") > 0).select("digest", "text", F.explode("base").alias("span")).select(
+        "digest",
         F.concat_ws(":", "span.kind", F.lower("span.value")).alias("entity"),
         F.substring(F.col("text"), F.greatest(F.col("span.start") - 79, F.lit(1)), F.least(F.col("span.start"), F.lit(80))).alias("before"),
         F.substring(F.col("text"), F.col("span.end") + 1, F.lit(80)).alias("after"),
     )
     words = lambda side: F.regexp_extract_all(F.lower(side), F.lit(WORD), F.lit(0))
     near = F.concat(F.slice(F.reverse(words("before")), 1, CONTEXT_WORDS), F.slice(words("after"), 1, CONTEXT_WORDS))
+    # Copies of one text count once, here and in all counts of documents below.
+    mentions = materialize(entity.select("digest", "entity", near.alias("words")).distinct(), "mentions")
     # Equal surroundings are copies of one passage.
-    passages = entity.select("entity", near.alias("words")).distinct()
-    often = passages.groupBy("entity").agg(F.count("*").alias("entity_passages")).where(F.col("entity_passages") >= limits.passages)
-    pairs = passages.select("entity", F.explode(F.array_distinct("words")).alias("word")).groupBy("entity", "word").agg(F.count("*").alias("together"))
-    pairs = materialize(pairs.where(F.col("together") >= limits.passages).join(often, "entity"), "disclosure-pairs")
+    passages = mentions.select("entity", "words").distinct()
+    pairs = passages.select("entity", F.explode(F.array_distinct("words")).alias("word")).groupBy("entity", "word").agg(F.count("*").alias("passages"))
+    pairs = materialize(pairs.where(F.col("passages") >= limits.passages).select("entity", "word"), "disclosure-pairs")
     if pairs.isEmpty():
         return pairs.select("word")
-    # Copies of one text count once here too.
-    each = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
-    counts = each.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.count("*").alias("documents"))
-    total = texts.count()
+    beside = mentions.select("digest", "entity", F.explode("words").alias("word")).join(pairs, ["entity", "word"], "left_semi")
+    together = beside.groupBy("entity", "word").agg(F.countDistinct("digest").alias("together"))
+    often = mentions.groupBy("entity").agg(F.countDistinct("digest").alias("entity_documents"))
+    each = texts.select("digest", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
+    counts = each.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.countDistinct("digest").alias("documents"))
+    total = texts.select("digest").distinct().count()
     share = F.col("together") / F.col("documents")
-    bits = F.log2(share * total / F.col("entity_passages"))
-    return pairs.join(counts, "word").where((share >= limits.share) & (bits >= limits.bits)).select("word").distinct()
+    bits = F.log2(share * total / F.col("entity_documents"))
+    return together.join(often, "entity").join(counts, "word").where((share >= limits.share) & (bits >= limits.bits)).select("word").distinct()
 
 
 def find_personal_data(df: DataFrame, text: str = "text", limits: Limits = Limits()) -> DataFrame:

@@ -121,6 +121,17 @@ def test_personal_data_and_disclosing_words(spark):
     assert all(got[30 + i].list == "" for i in range(600))
 
 
+def test_copied_documents_keep_disclosing_words(spark):
+    # The name and the address are made up for this test.
+    rows = [(i, f"{prose(i, 30)} ask Zorbinax at zed@corp.example.com {prose(i + 99, 9)}") for i in range(5)]
+    rows += [(100 + i, rows[0][1]) for i in range(300)] + [(10_000 + i, prose(i, 40)) for i in range(2500)]
+    # The same passage in texts that differ elsewhere is one passage, but many documents.
+    rows += [(2000 + i, f"{prose(i + 5000, 30)} {rows[1][1]}") for i in range(20)]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string"))
+    hidden = found.where("text like '%Zorbinax%'").select(disclosure.hide(F.col("text"), F.col("spans")).alias("hidden")).collect()
+    assert len(hidden) == 325 and all("<term> at <email>" in r.hidden for r in hidden)
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", "en" if i % 5 else None, i % 2, 100) for i in range(6000)]
     df = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, tokens long")
