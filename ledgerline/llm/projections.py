@@ -24,6 +24,8 @@ class Tables:
         self.tables, self.directions = tables, directions
         self.axes = random.normal(size=(size, tables * directions)) / width
         self.offsets = random.random(tables * directions)
+        each = self.axes.reshape(size, tables, directions)
+        self.stretch = np.array([np.linalg.norm(each[:, i], 2) for i in range(tables)])
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Where vectors fall, in steps: (vectors, tables, directions)."""
@@ -63,6 +65,18 @@ class Tables:
                 heappush(heap, (total - cost[last - 1] + cost[last], (*chosen[:-1], last)))
         return np.array(found)
 
+    def unseen(self, place: np.ndarray, last: np.ndarray) -> float:
+        """No vector outside all probed buckets is closer than this.
+
+        ``last`` has the last bucket probed in each table; those left out cost as
+        much at least, or lie two steps away.  A table stretches no distance by
+        more than its largest singular value.
+        """
+        inside = place - np.floor(place)
+        gaps = np.maximum(0, np.maximum(last - place, place - last - 1))
+        cost = np.minimum((gaps**2).sum(axis=1), (1 + np.minimum(inside, 1 - inside)).min(axis=1) ** 2)
+        return float((np.sqrt(cost) / self.stretch).max())
+
 
 def usable(vector: str) -> Column:
     """Whether a vector has a direction: no null or non-finite component, not all zero."""

@@ -52,3 +52,19 @@ def test_search(spark, monkeypatch):
     assert hits >= 0.9 * 5 * len(range(0, len(good), 10))
     assert vector_search.nearest(df.limit(0), F.lit(True)).count() == 0
     assert near_vectors.near_vectors(df.limit(0)).count() == 0
+
+
+def test_search_finds_every_neighbour(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "QUERY_BYTES", 16 * 8 * 10)  # several passes
+    random = np.random.default_rng(5)
+    lone = random.normal(size=(8, 16))
+    tight = random.normal(size=16) + random.normal(scale=0.01, size=(600, 16))
+    for vectors in (lone, np.concatenate([lone, tight, np.repeat(tight[:1], 20, axis=0)])):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r["rank"]): r.vec_id for r in vector_search.nearest(df, F.col("vec_id") < 30, k=10).collect()}
+        expected = {}
+        for query in range(min(30, len(vectors))):
+            distance = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1))
+            order = [i for i in np.lexsort((np.arange(len(vectors)), distance)).tolist() if i != query][:10]
+            expected |= {(query, rank): i for rank, i in enumerate(order, 1)}
+        assert got == expected
