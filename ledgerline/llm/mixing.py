@@ -29,20 +29,21 @@ SWEEPS_A_PASS = 4
 CELLS_A_TASK = 1_000_000
 
 
-def add_topics(df: DataFrame, topics: int = 8, sample_rows: int = 2_000, cells: int = 512, text: str = "text") -> DataFrame:
+def add_topics(df: DataFrame, topics: int = 8, cells: int = 512, text: str = "text") -> DataFrame:
     """Add ``topic``, the closest of ``topics`` clusters of word frequencies, and
-    ``tokens``, the number of words.  Clusters are fitted on the ``sample_rows``
-    documents with the smallest hashes; every document is then assigned."""
+    ``tokens``, the number of words.  Clusters are fitted on all documents that have
+    words, exact copies counted once; every document is then assigned."""
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"\s+"), lambda w: w != "")
     counts = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=cells)
     scale = Normalizer(inputCol="_counts", outputCol="_features")
-    sample = df.select(F.col(text)).orderBy(F.xxhash64(text)).limit(sample_rows).withColumn("_words", words)
-    sample = scale.transform(counts.transform(sample)).where(F.size("_words") > 0).select("_features").cache()
     tokens = F.size("_words").cast("long")
-    if sample.isEmpty():
+    spoken = df.select(F.col(text), words.alias("_words")).where(F.size("_words") > 0)
+    if spoken.isEmpty():
         return df.withColumn("_words", words).withColumn("tokens", tokens).withColumn("topic", F.lit(0)).drop("_words")
-    clusters = KMeans(k=topics, seed=3, maxIter=10, featuresCol="_features", predictionCol="topic").fit(sample)
-    sample.unpersist()
+    # In a fixed order, so that reruns start from the same centres.
+    each = counts.transform(spoken).select(F.md5(text).alias("_digest"), "_counts").groupBy("_digest").agg(F.first("_counts").alias("_counts"))
+    each = materialize(scale.transform(each.sortWithinPartitions("_digest")).select("_features"), "topic-features")
+    clusters = KMeans(k=topics, seed=3, maxIter=10, featuresCol="_features", predictionCol="topic").fit(each)
     assigned = clusters.transform(scale.transform(counts.transform(df.drop("topic", "tokens").withColumn("_words", words))))
     return assigned.withColumn("tokens", tokens).drop("_words", "_counts", "_features")
 

@@ -143,6 +143,16 @@ def test_mixing_meets_targets(spark):
     assert {r.doc_id: r.tokens for r in topics.collect()} == {1: 0, 2: 0, 3: 2, 4: 50}
 
 
+def test_topics_see_past_copies(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS[i % 2 :: 2], k=60)) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for first in (F.min_by, F.max_by):  # copies of a text of either end of the hashes
+        copied = df.agg(first("text", F.xxhash64("text")).alias("text")).select(F.explode(F.sequence(F.lit(100).cast("long"), F.lit(2600).cast("long"))).alias("doc_id"), "text")
+        rows = mixing.add_topics(df.union(copied), topics=2).where("doc_id < 100").collect()
+        even, odd = ({r.topic for r in rows if r.doc_id % 2 == i} for i in (0, 1))
+        assert len(even) == len(odd) == 1 and even != odd
+
+
 def test_preference_pairs(spark):
     # Made-up chats.
     turns = "conv_id int, turn int, role string, text string"
