@@ -43,7 +43,7 @@ CONTEXT_WORDS = 4
 class Limits:
     """When a word discloses an entity."""
 
-    passages: int = 4  # different passages in which both stand close together
+    passages: int = 2  # different passages in which both stand close together
     share: float = 0.8  # of the documents with the word, those where it stands by the entity
     bits: float = 6.0  # information that the word gives about the entity
 
@@ -113,18 +113,22 @@ def disclosing_words(found: DataFrame, limits: Limits) -> DataFrame:
     # Equal surroundings are copies of one passage.
     passages = mentions.select("entity", "words").distinct()
     pairs = passages.select("entity", F.explode(F.array_distinct("words")).alias("word")).groupBy("entity", "word").agg(F.count("*").alias("passages"))
-    pairs = materialize(pairs.where(F.col("passages") >= limits.passages).select("entity", "word"), "disclosure-pairs")
+    beside = mentions.select("digest", "entity", F.explode("words").alias("word"))
+    together = beside.groupBy("entity", "word").agg(F.countDistinct("digest").alias("together"))
+    # A word stands in no fewer documents than it does beside all entities, which
+    # rules out common words before the whole corpus is counted.
+    least = beside.groupBy("word").agg(F.countDistinct("digest").alias("least"))
+    pairs = pairs.where(F.col("passages") >= limits.passages).join(together, ["entity", "word"]).join(least, "word")
+    pairs = materialize(pairs.where(F.col("together") / F.col("least") >= limits.share).select("entity", "word", "together"), "disclosure-pairs")
     if pairs.isEmpty():
         return pairs.select("word")
-    beside = mentions.select("digest", "entity", F.explode("words").alias("word")).join(pairs, ["entity", "word"], "left_semi")
-    together = beside.groupBy("entity", "word").agg(F.countDistinct("digest").alias("together"))
     often = mentions.groupBy("entity").agg(F.countDistinct("digest").alias("entity_documents"))
     each = texts.select("digest", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("word"))
     counts = each.join(pairs.select("word").distinct(), "word", "left_semi").groupBy("word").agg(F.countDistinct("digest").alias("documents"))
     total = texts.select("digest").distinct().count()
     share = F.col("together") / F.col("documents")
     bits = F.log2(share * total / F.col("entity_documents"))
-    return together.join(often, "entity").join(counts, "word").where((share >= limits.share) & (bits >= limits.bits)).select("word").distinct()
+    return pairs.join(often, "entity").join(counts, "word").where((share >= limits.share) & (bits >= limits.bits)).select("word").distinct()
 
 
 def find_personal_data(df: DataFrame, text: str = "text", limits: Limits = Limits()) -> DataFrame:

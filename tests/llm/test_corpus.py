@@ -132,6 +132,13 @@ def test_copied_documents_keep_disclosing_words(spark):
     assert len(hidden) == 325 and all("<term> at <email>" in r.hidden for r in hidden)
 
 
+def test_a_rare_name_in_two_passages_is_hidden(spark):
+    # The name and the address are made up for this test.
+    rows = [(i, f"{prose(i, 30)} ask Quillfen at fen@corp.example.com {prose(i + 99, 9)}") for i in range(2)] + [(10 + i, prose(i, 40)) for i in range(600)]
+    found = disclosure.find_personal_data(spark.createDataFrame(rows, "doc_id int, text string")).where("doc_id < 2")
+    assert all("<term> at <email>" in r.hidden for r in found.select(disclosure.hide(F.col("text"), F.col("spans")).alias("hidden")).collect())
+
+
 def test_mixing_meets_targets(spark):
     rows = [(i, "hot" if i % 3 else f"s{i % 7}", "en" if i % 5 else None, i % 2, 100) for i in range(6000)]
     df = spark.createDataFrame(rows, "doc_id long, source string, lang string, topic int, tokens long")
