@@ -20,6 +20,8 @@ bounded by the partition count.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -72,6 +74,21 @@ def with_sequential_ids(
     return numbered.drop(_PID, _POS, _TIE, "__base", "__offset")
 
 
+def with_ids_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], id_col: str) -> DataFrame:
+    """Add ``id_col`` = 1..n within each combination of ``keys`` (nulls are
+    equal), following ``order``.
+
+    The whole table is numbered by keys and order, so a key that holds a large
+    share of all rows is spread over many tasks; the number at which each key
+    begins, one row a key, is then taken off.
+    """
+    numbered = with_sequential_ids(df, [*(F.col(k).asc_nulls_first() for k in keys), *order], id_col)
+    starts = numbered.groupBy(*(F.col(k).alias(f"__key_{k}") for k in keys)).agg((F.min(id_col) - 1).alias("__start"))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in keys))
+    placed = numbered.join(starts, same).withColumn(id_col, F.col(id_col) - F.col("__start"))
+    return placed.select(*df.columns, id_col)
+
+
 def with_bounded_ids(df: DataFrame, order: Sequence[Column | str], id_col: str) -> DataFrame:
     """1..N by a global window, for calendar days: a table whose size is
     bounded, so its rows fit in one task."""

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from ledgerline.operators.ids import with_bounded_ids, with_sequential_ids
+from ledgerline.operators.ids import with_bounded_ids, with_ids_within, with_sequential_ids
 
 
 def test_sequential_ids_follow_order_and_have_no_gaps(spark):
@@ -44,3 +44,11 @@ def test_running_sum_is_an_exclusive_prefix_sum(spark):
     for k, w in rows:
         assert got[k] == total
         total += w
+
+
+def test_numbers_restart_with_each_key_and_a_hot_key_is_split(spark):
+    rows = [(None, i) for i in range(200)] + [("a", i) for i in range(3)] + [("b", 5), ("b", 5), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, v long").repartition(5)
+    got = with_ids_within(df, ["k"], ["v"], "n").orderBy("k", "n").collect()
+    assert [r.n for r in got] == [*range(1, 201), 1, 2, 3, 1, 2, 3]
+    assert [r.v for r in got] == [*range(200), 0, 1, 2, 5, 5, None]
