@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import byte_bpe, disclosure, mixing, near_text, near_vectors, passages, token_files, toxicity, vector_search
+from ledgerline.llm import byte_bpe, disclosure, mixing, near_text, near_vectors, passages, shards, token_files, toxicity, vector_search
 from ledgerline.session import checkpoint_dir, materialize
 
 
@@ -98,3 +98,14 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling probability of every document, and whether it is drawn."""
     documents = mixing.add_topics(table(spark, folder, "documents").select("doc_id", "text", "source", "lang")).drop("text")
     return mixing.draw(materialize(documents, "topics"))
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen shards of documents, and where each document goes once a seventeenth joins."""
+    no_null = F.coalesce("text", F.lit(""))
+    documents = table(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(no_null) + 1).cast("long").alias("size"), F.crc32(no_null).alias("text_crc32")
+    )
+    placed = shards.place(documents, shards.even_tree(16))
+    grown = shards.shard_of(F.col("doc_id"), shards.even_tree(17, planned=16))
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"))
