@@ -22,13 +22,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.words import Memo, encode_words
+from ledgerline.llm.words import Memo, encode_words, portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 1 << 20  # per Python worker; a word and its ids take about 200 bytes
+MEMO_WORDS = 1 << 17  # per Python worker; a word and its ids take about 200 bytes
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,11 +96,12 @@ class ByteBpe:
 
     def _prepare(self) -> None:
         self.split = regex.compile(self.pattern).findall
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.blank_run = regex.compile(r"\s[ ]").search
         self.pre_tokens = Memo(self._pre_token, MEMO_WORDS)
 
     def __getstate__(self) -> dict:
-        return {k: v for k, v in self.__dict__.items() if k not in ("split", "blank_run", "pre_tokens")}
+        return {k: v for k, v in self.__dict__.items() if k not in ("split", "tokens", "blank_run", "pre_tokens")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
@@ -113,6 +114,14 @@ class ByteBpe:
         rest = encode_words(pa.array(["" if w else t for w, t in zip(whole, texts, strict=True)], pa.large_string()), self._word, skip_first=True)
         return [self._pieces(t if w else t.partition(" ")[0]) + r for w, t, r in zip(whole, texts, rest, strict=True)]
 
+    def encode_all(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of every text; null is empty."""
+        for portion in portions(texts):
+            yield from self.encode(portion.fill_null("").to_pylist())
+
+    def decode(self, packed: bytes) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
+
     def _pieces(self, text: str) -> bytes:
         return b"".join(map(self.pre_tokens.__getitem__, self.split(text)))
 
@@ -185,7 +194,7 @@ def encode_text(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return id_lists(shared.value.encode(texts.fill_null("").to_pylist()))
+        return id_lists(list(shared.value.encode_all(texts)))
 
     return df.withColumn(ids, encode(F.col(text)))
 
@@ -206,11 +215,21 @@ def decode_ids(df: DataFrame, ranks_path: str, ids: str = "token_ids", raw: str
     return df.withColumn(raw, decode(F.col(ids)))
 
 
-def sha256_of_ids(lists: Column) -> Column:
-    """Lower-case hex SHA-256 of ids written as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf("string")
-    def digest(rows: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(row.astype("<u4").tobytes()).hexdigest() for row in id_rows(rows)])
+def digest_tokens(df: DataFrame, ranks_path: str, text: str = "text", digests: str = "tokens") -> DataFrame:
+    """Encode each whole text, decode its ids again, and add ``n_tokens``,
+    ``ids_sha256`` (of the ids as little-endian unsigned 32-bit integers) and
+    ``decoded_sha256`` as one struct.  Ids and bytes never leave the function, so
+    each text is encoded once and nothing larger than a digest is returned."""
+    shared = df.sparkSession.sparkContext.broadcast(ByteBpe(read_ranks(ranks_path)))
 
-    return digest(lists)
+    @F.arrow_udf("struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    def digest(texts: pa.Array) -> pa.Array:
+        coder, sizes, ids, decoded = shared.value, [], [], []
+        for packed in coder.encode_all(texts):
+            sizes.append(len(packed) // 4)
+            ids.append(hashlib.sha256(packed).hexdigest())
+            decoded.append(hashlib.sha256(coder.decode(packed)).hexdigest())
+        columns = [pa.array(sizes, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return df.withColumn(digests, digest(F.col(text)))

@@ -35,12 +35,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.components import component_labels, packed
 from ledgerline.llm.shingles import mix, run_hashes, word_hashes
+from ledgerline.llm.words import portions
 from ledgerline.session import materialize
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 12, 3  # at a similarity of 0.8, two texts share a band with a chance of 0.9997
 WORD_CELLS = 1 << 18  # counters of document frequency; words that share one look a little more common
 SLICE = 1 << 14
+HASHED_AT_ONCE = 1 << 19  # characters; hashing takes about 50 bytes for each
 VARIATES = 1 << 14  # random numbers kept for each draw; shingles are dealt over them
 SLACK = 1e-6  # relative; covers rounding where a bound may only leave out what it is sure of
 
@@ -54,13 +56,12 @@ def word_weights(df: DataFrame, text: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, texts = np.zeros(WORD_CELLS + 1, np.int64), 0
         for batch in batches:
-            raw = [(t.as_py() or "").encode() for t in batch.column(0)]
-            for start in range(0, len(raw), 256):
-                words, ends = word_hashes(raw[start : start + 256])
+            for portion in portions(batch.column(0), HASHED_AT_ONCE):
+                words, ends = word_hashes([(t or "").encode() for t in portion.to_pylist()])
                 owner = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
                 pairs = np.unique(owner * WORD_CELLS + (words % np.uint64(WORD_CELLS)).astype(np.int64))
                 cells[:-1] += np.bincount(pairs % WORD_CELLS, minlength=WORD_CELLS)
-            texts += len(raw)
+            texts += len(batch)
         if texts:
             cells[-1] = texts
             parts = [cells[i : i + SLICE] for i in range(0, WORD_CELLS + 1, SLICE)]
@@ -120,8 +121,8 @@ def _bands(df: DataFrame, weights: Broadcast) -> DataFrame:
     @F.arrow_udf("struct<bands:array<long>,weight:double>")
     def draw(texts: pa.Array) -> pa.Array:
         sampler, bands, totals = Sampler(), [], []
-        for start in range(0, len(texts), 256):
-            words, ends = word_hashes([(t or "").encode() for t in texts[start : start + 256].to_pylist()])
+        for portion in portions(texts, HASHED_AT_ONCE):
+            words, ends = word_hashes([(t or "").encode() for t in portion.to_pylist()])
             for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
                 hashes, weighs, _ = weighted_shingles(words[a:b], weights.value)
                 bands.append(sampler.bands(hashes, weighs) if b > a else None)

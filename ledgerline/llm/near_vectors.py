@@ -112,9 +112,12 @@ def near_vectors(df: DataFrame, cosine: float = 0.98, key: str = "vec_id", vecto
         kinds = (pa.list_(pa.float64()), pa.list_(pa.int64()))
         return pa.StructArray.from_arrays([x.cast(k) for x, k in zip(lists, kinds, strict=True)], ["vector", "codes"])
 
-    distinct = part.groupBy("label", "vector").agg(F.min("id").alias("node"), F.count("*").alias("times"))
-    nodes = materialize(distinct.select("label", "node", "times", F.col("vector").alias("original"), place("vector").alias("placed")), "vectors")
-    met = nodes.select("node", F.posexplode("placed.codes").alias("table", "code")).join(nodes.select("node", "label"), "node")
+    distinct = part.groupBy("label", "vector").agg(F.min("id").alias("first"), F.count("*").alias("times"))
+    # Ids may repeat with other vectors, so nodes get numbers of their own, fixed once stored.
+    nodes = materialize(
+        distinct.select(F.monotonically_increasing_id().alias("node"), "label", "first", "times", F.col("vector").alias("original"), place("vector").alias("placed")), "vectors"
+    )
+    met = nodes.select("node", "label", F.posexplode("placed.codes").alias("table", "code"))
     met = met.select("node", "table", F.xxhash64("label", "table", "code").alias("bucket"))
     sizes = met.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket", F.ceil(F.col("n") / CHUNK).cast("int").alias("chunks"))
     split = met.join(sizes, "bucket").withColumn("chunk", F.pmod(F.xxhash64("node"), "chunks").cast("int"))
@@ -124,9 +127,12 @@ def near_vectors(df: DataFrame, cosine: float = 0.98, key: str = "vec_id", vecto
     found = materialize(units.mapInArrow(lambda batches: _compare(batches, cosine), "node long, other long, links long"), "vector-links")
 
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    classes = component_labels(found, "node", "other").withColumnRenamed("node", "member")
-    known = nodes.join(links, "node", "left").join(classes, F.col("node") == F.col("member"), "left").select(
-        "label", F.col("original").alias("vector"), (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"), F.coalesce("component", "node").alias("component_id")
+    classes = component_labels(found, "node", "other").join(nodes.select("node", "first"), "node")
+    smallest = classes.groupBy("component").agg(F.min("first").alias("component_id"))
+    classes = classes.join(smallest, "component").select("node", "component_id")
+    known = nodes.join(links, "node", "left").join(classes, "node", "left").select(
+        "label", F.col("original").alias("vector"), (F.coalesce("links", F.lit(0)) + F.col("times") - 1).alias("n_links"),
+        F.coalesce("component_id", "first").alias("component_id"),
     )
     joined = rows.alias("r").join(known.alias("k"), F.col("r.compared") & (F.col("r.label") == F.col("k.label")) & (F.col("r.vector") == F.col("k.vector")), "left")
     component = F.coalesce("component_id", "id")

@@ -8,6 +8,7 @@ together name a bucket; several tables of buckets make up for near misses.
 
 from __future__ import annotations
 
+import math
 from heapq import heappop, heappush
 
 import numpy as np
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.shingles import mix
 
+DISTANCES = np.arange(1, 57) / 40  # between unit vectors up to a right angle
+NORMAL = np.vectorize(lambda x: (1 + math.erf(x / math.sqrt(2))) / 2, otypes=[float])
+
 
 class Tables:
     def __init__(self, size: int, tables: int, directions: int, width: float, seed: int = 11) -> None:
@@ -24,8 +28,7 @@ class Tables:
         self.tables, self.directions = tables, directions
         self.axes = random.normal(size=(size, tables * directions)) / width
         self.offsets = random.random(tables * directions)
-        each = self.axes.reshape(size, tables, directions)
-        self.stretch = np.array([np.linalg.norm(each[:, i], 2) for i in range(tables)])
+        self.width = width
 
     def places(self, vectors: np.ndarray) -> np.ndarray:
         """Where vectors fall, in steps: (vectors, tables, directions)."""
@@ -65,17 +68,25 @@ class Tables:
                 heappush(heap, (total - cost[last - 1] + cost[last], (*chosen[:-1], last)))
         return np.array(found)
 
-    def unseen(self, place: np.ndarray, last: np.ndarray) -> float:
-        """No vector outside all probed buckets is closer than this.
+    def reach(self, place: np.ndarray, steps: np.ndarray, recall: float) -> float:
+        """The largest distance at which a vector is found with a chance of ``recall``.
 
-        ``last`` has the last bucket probed in each table; those left out cost as
-        much at least, or lie two steps away.  A table stretches no distance by
-        more than its largest singular value.
+        ``steps`` are the buckets visited: (tables, probes, directions).  Seen from
+        the query, a vector at distance d falls a normal variable with deviation
+        d / width away in every direction, so the chance that it lies in a bucket
+        is a product, that of a table a sum, and tables are independent.
         """
-        inside = place - np.floor(place)
-        gaps = np.maximum(0, np.maximum(last - place, place - last - 1))
-        cost = np.minimum((gaps**2).sum(axis=1), (1 + np.minimum(inside, 1 - inside)).min(axis=1) ** 2)
-        return float((np.sqrt(cost) / self.stretch).max())
+        moves = (steps - np.floor(place)[:, None, :]).astype(np.int64) + 1  # 0, 1 or 2: the step before, its own, the next
+        table, direction = np.arange(self.tables)[:, None, None], np.arange(self.directions)
+        borders = (np.floor(place) - place)[..., None] + np.arange(-1, 3)
+        best = 0.0
+        for distance in DISTANCES:
+            below = NORMAL(borders * (self.width / distance))
+            missed = 1 - np.diff(below)[table, direction, moves].prod(axis=2).sum(axis=1)
+            if missed.clip(0).prod() > 1 - recall:
+                break
+            best = distance
+        return best
 
 
 def usable(vector: str) -> Column:

@@ -27,15 +27,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every document, decoded again, as counts and digests."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     documents = table(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.decode_ids(byte_bpe.encode_text(documents, ranks), ranks)
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        byte_bpe.sha256_of_ids(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.digest_tokens(documents, tokenizer_file("byte_bpe_multi_50k.tiktoken")).select("doc_id", "tokens.*")
 
 
 def held_out(key: str = "doc_id") -> Column:

@@ -8,8 +8,9 @@ features: an insult next to the mention of a group can count for more than the
 two apart.
 
 Defined cases: null text scores like empty text, which has no feature; repeated
-rows count as often as they occur; labels that are null are left out; other
-columns pass through.  Training needs at least one row of each label.
+rows are learnt once and scored each; labels that are null are left out; other
+columns pass through.  Where the labelled rows lack one of the two labels there is
+nothing to tell apart, and every text gets their share of toxic rows (0 without rows).
 """
 
 from __future__ import annotations
@@ -37,11 +38,14 @@ def hashed_terms(text: Column) -> Column:
 
 @dataclass
 class ToxicityModel:
-    terms: CountVectorizerModel
-    machine: FMClassificationModel
+    terms: CountVectorizerModel | None
+    machine: FMClassificationModel | None
+    share: float  # of toxic rows among those it learnt from
 
     def score(self, df: DataFrame, text: str = "text", score: str = "score") -> DataFrame:
         """Add the probability, from 0 to 1, that a text is toxic."""
+        if self.machine is None:
+            return df.withColumn(score, F.lit(self.share))
         own = {"terms": "_toxicity_terms", "features": "_toxicity_features", "raw": "_toxicity_raw", "odds": "_toxicity_odds"}
         found = self.terms.setInputCol(own["terms"]).setOutputCol(own["features"]).transform(df.withColumn(own["terms"], hashed_terms(F.col(text))))
         machine = self.machine.setFeaturesCol(own["features"]).setProbabilityCol(own["odds"]).setRawPredictionCol("").setPredictionCol("")
@@ -60,18 +64,22 @@ def fit(
 ) -> ToxicityModel:
     """Learn from labelled rows (1: toxic, 0: not).
 
-    ``max_rows`` bounds the training sample, taken by hash of the text, so a
-    rerun learns the same; every row can be scored afterwards.  Terms are ranked
-    by the chi-squared statistic of term and label.
+    The training sample has about ``max_rows`` distinct texts, or all if there are
+    fewer.  They are those with the smallest hashes, so a rerun learns the same and
+    every task finds its part of the sample alone.  Every row can be scored
+    afterwards.  Terms are ranked by the chi-squared statistic of term and label.
     """
-    rows = labelled.where(F.col(label).isin(0, 1)).select(F.col(label).cast("double").alias("label"), F.col(text).alias("text"))
-    sample = materialize(
-        rows.orderBy(F.xxhash64("text")).limit(max_rows).select("label", hashed_terms(F.col("text")).alias("terms")), "labelled-terms"
+    rows = labelled.where(F.col(label).isin(0, 1)).select(
+        F.col(label).cast("double").alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")
     )
+    distinct = rows.agg(F.approx_count_distinct("hash")).first()[0]
+    below = int(min(1.0, max_rows / max(1, distinct)) * (1 << 32))
+    terms = rows.where(F.pmod("hash", F.lit(1 << 32)) < below).select("label", "hash", hashed_terms(F.col("text")).alias("terms"))
+    sample = materialize(terms.dropDuplicates(["label", "hash"]).select("label", "terms"), "labelled-terms")
     total = sample.agg(F.count("*").alias("n"), F.sum("label").alias("toxic")).first()
     n, toxic = total["n"], total["toxic"] or 0.0
     if not 0 < toxic < n:
-        raise ValueError("training needs toxic and other rows")
+        return ToxicityModel(None, None, toxic / max(1, n))
     counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"), F.sum("label").alias("hits"))
     gap = F.col("hits") * n - F.col("df") * toxic
     chosen = (
@@ -87,4 +95,8 @@ def fit(
     copies = max(1, round((n - toxic) / toxic / 2))
     balanced = vectors.transform(sample).withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("label") == 1, copies).otherwise(1))))
     machine = FMClassifier(factorSize=factors, maxIter=steps, stepSize=0.1, initStd=0.01, regParam=1e-4, seed=7)
-    return ToxicityModel(vectors, machine.fit(balanced.select("label", "features").cache()))
+    training = balanced.select("label", "features").cache()
+    try:
+        return ToxicityModel(vectors, machine.fit(training), toxic / n)
+    finally:
+        training.unpersist()

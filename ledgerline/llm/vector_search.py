@@ -3,9 +3,10 @@
 Every row is indexed in several tables of quantised random projections.  A query
 looks into its own bucket of each table and then into neighbouring ones, in order
 of the estimated chance that they hold neighbours.  All rows found this way are
-ranked by exact Euclidean distance.  Where fewer than k were found, or a bucket not
-looked into could hold a closer row, the query is compared with all rows, so that
-the result is always exact.
+ranked by exact Euclidean distance.  How likely a row at a given distance is to be
+found follows from the buckets visited.  Where fewer than k rows were found, or the
+last of them is so far away that others as close may have been missed, the query is
+compared with all rows instead.
 
 Buckets are dealt over shards; a query goes once to each shard that holds one of
 its buckets, with the list of those.  Buckets larger than ``BUCKET_ROWS`` are
@@ -82,19 +83,22 @@ def nearest(
     k: int = 10,
     key: str = "vec_id",
     vector: str = "embedding",
-    tables: int = 6,
+    tables: int = 8,
     directions: int = 8,
     width: float = 2.0,
     probes: int = 200,
+    recall: float = 0.95,
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` (the distance).
 
-    The settings of the hashing decide how many queries must be compared with all
-    rows, not what is found.
+    A neighbour is found with a chance of ``recall`` or more.  The settings of the
+    hashing decide how many queries that takes a comparison with all rows.
     """
     rows = df.where(usable(vector) & F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     rows = materialize(rows, "vectors")
-    size, count = length_of(rows, "vector"), rows.count()
+    size = length_of(rows, "vector")
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    count, shortest, longest = rows.agg(F.count("*"), F.min(norm), F.max(norm)).first()
     shared = df.sparkSession.sparkContext.broadcast(Tables(max(1, size), tables, directions, width))
     shards = max(1, math.ceil(count * tables / SHARD_ROWS))
 
@@ -114,9 +118,10 @@ def nearest(
         for place, length in zip(hashing.places(unit(vectors)), lengths, strict=True):
             steps = np.stack([hashing.probes(table, probes) for table in place], axis=1)
             codes.append(hashing.codes(steps).ravel())
-            # Rows of any length may lie in that direction; the closest is at a right angle.
-            apart = min(hashing.unseen(place, steps[-1]), math.sqrt(2))
-            reach.append(length * apart * math.sqrt(1 - apart**2 / 4) * (1 - 1e-9))
+            # Of the rows in a direction that far from the query's, the closest is at a right angle, if rows are that long.
+            apart = hashing.reach(place, steps.swapaxes(0, 1), recall)
+            other = min(max(length * (1 - apart**2 / 2), shortest), longest)
+            reach.append(math.sqrt((length - other) ** 2 + apart**2 * length * other))
         return pa.StructArray.from_arrays([pa.array(codes, pa.list_(pa.int64())), pa.array(reach, pa.float64())], names=["buckets", "reach"])
 
     index = rows.select("id", "vector", F.explode(buckets("vector")).alias("bucket"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,17 @@ class Memo(dict):
         return value
 
 
+def portions(texts: pa.Array, size: int = 1 << 22) -> Iterator[pa.Array]:
+    """Consecutive texts of about ``size`` characters in all, one at least, so that
+    what is held for a batch does not depend on how long its texts are."""
+    lengths = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+    portion = np.cumsum(lengths, dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        if end > start:
+            yield texts.slice(start, end - start)
+
+
 def encode_words(texts: pa.Array, encode: Callable[[str], bytes], skip_first: bool = False) -> list[bytes]:
     """The codes of each text's words, cut at single spaces and joined again.
 

@@ -103,8 +103,13 @@ def test_toxicity_learns_terms(spark):
     scored = model.score(df.where("doc_id >= 150").unionByName(spark.createDataFrame([(900, None, 0), (901, "", 0)], df.schema)))
     assert all((r.score >= 0.5) == bool(r.toxic) and 0 <= r.score <= 1 for r in scored.collect())
     assert scored.columns == [*df.columns, "score"]
-    with pytest.raises(ValueError):
-        toxicity.fit(df.where("toxic = 0"))
+
+
+def test_toxicity_without_both_labels(spark):
+    df = spark.createDataFrame([(i, prose(i, 9), 0) for i in range(5)], "doc_id int, text string, toxic int")
+    assert {r.score for r in toxicity.fit(df).score(df).collect()} == {0.0}
+    assert {r.score for r in toxicity.fit(df.withColumn("toxic", F.lit(1))).score(df).collect()} == {1.0}
+    assert toxicity.fit(df.limit(0)).score(df.limit(0)).count() == 0
 
 
 def test_personal_data_and_disclosing_words(spark):

@@ -1,6 +1,7 @@
 """Encoding against the tokenizer libraries, and round trips through files."""
 
 import base64
+import hashlib
 import os
 import zlib
 
@@ -11,6 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ledgerline.llm import byte_bpe, elias_fano, token_files
+from ledgerline.llm.words import portions
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -39,6 +41,22 @@ def test_byte_bpe_equals_library_and_decodes_to_the_text(spark):
         assert bytes(row.decoded) == (row.text or "").encode() and row.tokens == "kept"
 
 
+def test_digests_are_those_of_ids_and_text(spark, monkeypatch):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id int, text string")
+    both = byte_bpe.digest_tokens(byte_bpe.encode_text(df, RANKS), RANKS).select("*", "tokens.*")
+    for row in both.collect():
+        ids = np.array(row.token_ids, dtype="<u4").tobytes()
+        assert (row.n_tokens, row.ids_sha256) == (len(row.token_ids), hashlib.sha256(ids).hexdigest())
+        assert row.decoded_sha256 == hashlib.sha256((row.text or "").encode()).hexdigest()
+
+
+def test_portions_keep_every_text_in_order():
+    texts = pa.array(["a" * 5, None, "b" * 50, "", "c", "d" * 9, None])
+    parts = [p.to_pylist() for p in portions(texts, 10)]
+    assert sum(parts, []) == texts.to_pylist() and len(parts) > 2
+    assert list(portions(pa.array([], pa.string()))) == []
+
+
 @pytest.mark.parametrize("values", [[], [5], [0, 0, 0], [-7, -7, 3, 1 << 40], list(range(0, 9000, 3)), [1 << 62, (1 << 62) + 1]])
 def test_elias_fano_round_trip(values):
     sequence = elias_fano.Sequence(elias_fano.encode(np.array(values, dtype=np.int64)))

@@ -35,6 +35,15 @@ def test_links(spark, monkeypatch):
     assert all(got[r[0]] == (0, r[0], True) for r in rows[len(good) :])
 
 
+def test_links_of_repeated_ids(spark):
+    """Rows that share an id but not their vector count on their own."""
+    one, other, third = [1.0, 0.0, 0.1], [0.0, 1.0, 0.0], [1.0, 0.01, 0.1]
+    rows = [(7, one), (7, other), (7, other), (5, third), (9, [0.0, 0.0, 1.0])]
+    df = spark.createDataFrame([(i, v, 1) for i, v in rows], "vec_id long, embedding array<double>, label int")
+    got = sorted(tuple(r) for r in near_vectors.near_vectors(df).collect())
+    assert got == [(5, 1, 5, True), (7, 1, 5, False), (7, 1, 7, True), (7, 1, 7, True), (9, 0, 9, True)]
+
+
 def test_search(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BUCKET_ROWS", 10)
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 200)
