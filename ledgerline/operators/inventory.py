@@ -6,8 +6,8 @@ which earlier sales were accepted, so running sums go wrong after the first
 rejection.  Events are hash-partitioned by product code, sorted within each
 partition in event order and walked once by ``mapInArrow``, carrying three
 numbers (stock quantity, stock value, unit cost) across Arrow batches.  That
-is linear, needs constant memory per task and runs all products in parallel;
-one product's history is inherently sequential.
+is linear, needs constant memory per task and runs all products in parallel.
+Histories too long for one task are costed in chunks (``ledger_chunks``).
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import calendar as cal
-from ledgerline.operators.ids import with_running_sum, with_sequential_ids
+from ledgerline.operators.ids import with_ids_within, with_running_sum, with_sequential_ids
+from ledgerline.operators.ledger_chunks import CHUNK_EVENTS, starting_states, with_chunks
 from ledgerline.operators.ledger_walk import WALK_OUTPUT, ledger_walk
 from ledgerline.operators.mappings import bounded_broadcast
 from ledgerline.session import shuffle_partitions
@@ -147,9 +148,8 @@ def _with_region_ids(events: DataFrame, dim_wilaya: DataFrame) -> DataFrame:
 def inventory_event_sequence(events: DataFrame, dim_product: DataFrame, dim_wilaya: DataFrame) -> DataFrame:
     """Events numbered 1..n per product code: date (none last), purchase
     before sale, then line id."""
-    w = Window.partitionBy("product_code").orderBy(*[F.col(c).asc() for c in EVENT_ORDER[1:]])
     products = dim_product.select(F.col("product_code").alias("__code"), "product_id")
-    seq = events.withColumn("event_sequence", F.row_number().over(w).cast("bigint"))
+    seq = with_ids_within(events, ["product_code"], EVENT_ORDER[1:], "event_sequence")
     seq = seq.join(products, seq["product_code"] == products["__code"], "left").drop("__code")
     seq = _with_region_ids(seq, dim_wilaya)
     return seq.select(
@@ -165,7 +165,7 @@ def _product_offsets(events: DataFrame, dim_product: DataFrame) -> DataFrame:
     products = dim_product.select(F.col("product_code").alias("__code"), "product_id")
     with_ids = counts.join(products, counts["product_code"] == products["__code"], "left").drop("__code")
     offsets = with_running_sum(with_ids, ["product_id", "product_code"], "__n", "__offset")
-    return offsets.select("product_code", "product_id", "__offset")
+    return offsets.select("product_code", "product_id", "__offset", "__n")
 
 
 def _line_checks(events: DataFrame, tolerance: float) -> DataFrame:
@@ -204,11 +204,15 @@ def walk_events(events: DataFrame, tolerance: float = 0.01, num_partitions: int
     ``events`` needs ``product_code``, the ordering columns of
     ``EVENT_ORDER`` (``__line`` may be any sortable tie-breaker), ``date``,
     ``event_type``, ``qty`` and ``amount_ttc``; other columns pass through.
-    Returns them with the walk's state columns."""
+    Returns them with the walk's state columns.
+
+    A history may come in chunks (``__chunk``) with the state at the start of
+    each; every chunk is then a task's work of its own."""
     spark = events.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     checked = _line_checks(events, tolerance)
-    ordered = checked.repartition(n, "product_code").sortWithinPartitions(*EVENT_ORDER)
+    keys = [c for c in ("product_code", "__chunk") if c in events.columns]
+    ordered = checked.repartition(n, *keys).sortWithinPartitions(*keys, *EVENT_ORDER[1:])
     from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructField, StructType
 
     spark_types = {"event_sequence": LongType(), "__state_error": StringType(), "valid_for_margin": BooleanType()}
@@ -271,9 +275,13 @@ def inventory_ledger(
     dim_wilaya: DataFrame,
     tolerance: float = 0.01,
     num_partitions: int | None = None,
+    chunk_events: int = CHUNK_EVENTS,
 ) -> DataFrame:
     """The moving-average-cost ledger, one row per event (``LEDGER_COLUMNS``).
 
+    Products with more than ``chunk_events`` events are costed in chunks, so no
+    task reads a whole long history.
+
     ``inventory_event_id`` is 1..N by product id (empty code last) and event
     sequence: each product's offset comes from a one-row-per-product count,
     so no second global sort is needed.
@@ -286,9 +294,19 @@ def inventory_ledger(
         "category", "wilaya_id", "wilaya_name", "event_type", "qty", "amount_ttc",
         "salesline_id_optional", "purchaseline_id_optional",
     )
+    long_products = offsets.where(F.col("__n") > chunk_events)
+    if not long_products.isEmpty():
+        walk_input = _in_chunks(walk_input, long_products, tolerance, chunk_events)
     return finish_ledger(walk_events(walk_input, tolerance, num_partitions))
 
 
+def _in_chunks(events: DataFrame, long_products: DataFrame, tolerance: float, chunk_events: int) -> DataFrame:
+    chunked = with_chunks(events, long_products, chunk_events)
+    counted = _line_checks(chunked.join(long_products.select("product_code"), "product_code", "left_semi"), tolerance)
+    states = starting_states(counted, tolerance)
+    return chunked.join(states, ["product_code", "__chunk"], "left")
+
+
 def fact_margin_monthly(ledger: DataFrame) -> DataFrame:
     """Accepted sales summed by month, product, category and region; null
     keys form their own groups; ids by year, month, product, region."""

@@ -48,7 +48,7 @@ def ledger_walk(batches, tolerance: float):
     A product starts from nothing (0, 0, no cost) unless the rows carry a
     starting state (``__init_q``, ``__init_v``, ``__init_c``, ``__init_seq``):
     an incremental refresh resumes a product's history after its last
-    unchanged event."""
+    unchanged event, and each chunk of a long history (``__chunk``) has its own."""
     current = None
     qty_on_hand = value_on_hand = 0.0
     unit_cost = math.nan
@@ -58,6 +58,8 @@ def ledger_walk(batches, tolerance: float):
         # plain Python lists: element access on them is far cheaper than on
         # numpy arrays inside a per-event loop
         codes = batch.column("product_code").to_pylist()
+        if "__chunk" in batch.schema.names:
+            codes = list(zip(codes, batch.column("__chunk").to_pylist(), strict=True))
         is_purchase = batch.column("__is_purchase").to_pylist()
         q = batch.column("__q").to_pylist()
         value = batch.column("__value").to_pylist()
