@@ -230,11 +230,11 @@ FROM ledger GROUP BY product_id"""
 
 LATEST_INVENTORY_STATE_SQL = f"""{LEDGER_CTE_SQL}
 SELECT product_name,
-  arg_max_null(category, (date IS NULL, date, event_sequence, product_id)) AS category,
-  arg_max_null(stock_qty_after, (date IS NULL, date, event_sequence, product_id)) AS stock_qty_after,
-  arg_max_null(stock_value_after, (date IS NULL, date, event_sequence, product_id)) AS stock_value_after,
-  arg_max_null(ppm_unit_cost_after, (date IS NULL, date, event_sequence, product_id)) AS ppm_unit_cost_after,
-  arg_max_null(error_code, (date IS NULL, date, event_sequence, product_id)) AS error_code
+  arg_max_null(category, (date IS NOT NULL, date, event_sequence, product_id IS NOT NULL, product_id)) AS category,
+  arg_max_null(stock_qty_after, (date IS NOT NULL, date, event_sequence, product_id IS NOT NULL, product_id)) AS stock_qty_after,
+  arg_max_null(stock_value_after, (date IS NOT NULL, date, event_sequence, product_id IS NOT NULL, product_id)) AS stock_value_after,
+  arg_max_null(ppm_unit_cost_after, (date IS NOT NULL, date, event_sequence, product_id IS NOT NULL, product_id)) AS ppm_unit_cost_after,
+  arg_max_null(error_code, (date IS NOT NULL, date, event_sequence, product_id IS NOT NULL, product_id)) AS error_code
 FROM ledger GROUP BY product_name"""
 
 SQL_BY_QUERY.update(

@@ -309,13 +309,9 @@ def excluded_sales(ledger: DataFrame) -> DataFrame:
 
 
 def latest_inventory_state(ledger: DataFrame) -> DataFrame:
-    """Last row per product name by date (none last), sequence, product id."""
-    order = F.struct(
-        F.col("date").isNull().alias("a"),
-        F.col("date").alias("b"),
-        F.col("event_sequence").alias("c"),
-        F.col("product_id").alias("d"),
-    )
+    """Last row per product name by date, sequence, product id.  A row without a
+    date counts as earlier than any dated one."""
+    order = F.struct("date", "event_sequence", "product_id")  # nulls are lowest
     last = ledger.groupBy("product_name").agg(
         F.max_by(
             F.struct("category", "stock_qty_after", "stock_value_after", "ppm_unit_cost_after", "error_code"), order

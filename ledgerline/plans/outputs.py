@@ -10,6 +10,8 @@ explicit output folder, jobs write under the session's warehouse folder
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def _default_root(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerline/{name}"
 
 
+def warehouse_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the warehouse of a folder of raw tables is kept unless told otherwise."""
+    name = base_dir.rstrip("/").rsplit("/", 1)[-1]
+    return _default_root(spark, f"warehouse/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}")
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
     """Write ``df`` to a new folder and return its row count (read back)."""
     writer = df.write.mode("errorifexists")
@@ -109,7 +117,7 @@ def build_warehouse(
     """
     wh = warehouse_for(spark, base_dir, tolerance, drop_invalid_purchase_rows, fresh=True)
     wh.check_purchases()
-    store = SnapshotStore(spark, warehouse_dir or _default_root(spark, "warehouse"))
+    store = SnapshotStore(spark, warehouse_dir or warehouse_root(spark, base_dir))
     run_id = new_run_id()
     counts: dict[str, int] = {}
     for name, df in wh.tables().items():
