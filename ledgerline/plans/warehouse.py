@@ -51,6 +51,11 @@ class Warehouse:
     def categories(self) -> DataFrame:
         return maps.category_lookup(self.spark, self.raw.category_map).cache()
 
+    @cached_property
+    def purchase_categories(self) -> DataFrame:
+        own = self.raw.purchase_category_map
+        return self.categories if own is None else maps.category_lookup(self.spark, own).cache()
+
     @cached_property
     def regions(self) -> DataFrame:
         return maps.region_lookup(self.spark, self.raw.wilaya_map).cache()
@@ -73,7 +78,7 @@ class Warehouse:
     def staged_purchases(self) -> DataFrame:
         """Staged purchases, materialised: quality checks, the quarantine and
         the model all read them."""
-        staged = staging.stage_purchases(self.raw.purchases, self.categories, check_empty=self.require_purchases)
+        staged = staging.stage_purchases(self.raw.purchases, self.purchase_categories, check_empty=self.require_purchases)
         return materialize(staged, "staged_purchases")
 
     @cached_property

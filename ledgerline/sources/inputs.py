@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.operators.mappings import category_lookup, typeachat_lookup
+from ledgerline.operators.staging import stage_purchases
 from ledgerline.sources.extracts import read_csv_extracts
 from ledgerline.sources.tables import RawInputs
 from ledgerline.sources.workbooks import PURCHASES_BUNDLE, SALES_BUNDLE, read_workbook_bundle
@@ -28,7 +30,8 @@ def read_purchases_inputs(
     """``{"purchases": ..., "category_map": ..., "typeachat_map": ...}``."""
     if source not in PURCHASE_SOURCES:
         raise ValueError(f"purchases source must be one of {PURCHASE_SOURCES}")
-    empty = {"purchases": spark.createDataFrame([], RAW_PURCHASES_SCHEMA), "category_map": None, "typeachat_map": None}
+    no_map = spark.createDataFrame([], "map_row bigint, product_prefix string, category string")
+    empty = {"purchases": spark.createDataFrame([], RAW_PURCHASES_SCHEMA), "category_map": no_map, "typeachat_map": None}
     if source == "none":
         return empty
     if source in ("auto", "excel") and workbook_root:
@@ -38,7 +41,7 @@ def read_purchases_inputs(
     if source == "excel":
         raise FileNotFoundError("no purchase workbooks given")
     if source in ("auto", "csv") and csv_root:
-        return {"purchases": read_csv_extracts(spark, csv_root), "category_map": None, "typeachat_map": None}
+        return {"purchases": read_csv_extracts(spark, csv_root), "category_map": no_map, "typeachat_map": None}
     if source == "csv":
         raise FileNotFoundError("no purchase CSV folder given")
     return empty
@@ -62,4 +65,16 @@ def raw_inputs_from_extracts(
         typevente_map=sales["typevente_map"],
         typeachat_map=purchases["typeachat_map"],
         wilaya_map=sales["wilaya_map"],
+        purchase_category_map=purchases["category_map"],
     )
+
+
+def load_purchases(
+    spark: SparkSession, source: str = "auto", workbook_root: str | None = None, csv_root: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Staged purchase lines, invalid ones included, and the purchase-type labels
+    that came with them.  Categories follow the source's own map over the
+    built-in ones."""
+    inputs = read_purchases_inputs(spark, source, workbook_root, csv_root)
+    staged = stage_purchases(inputs["purchases"], category_lookup(spark, inputs["category_map"]), check_empty=False)
+    return staged, typeachat_lookup(spark, inputs["typeachat_map"])

@@ -25,7 +25,8 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawInputs:
-    """The raw tables one warehouse build reads."""
+    """The raw tables one warehouse build reads.  Purchases are categorised by
+    ``purchase_category_map`` where their source brings one of its own."""
 
     sales: DataFrame
     purchases: DataFrame
@@ -33,6 +34,7 @@ class RawInputs:
     typevente_map: DataFrame | None
     typeachat_map: DataFrame | None
     wilaya_map: DataFrame | None
+    purchase_category_map: DataFrame | None = None
 
 
 def load_raw_inputs(spark: SparkSession, base_dir: str) -> RawInputs:
