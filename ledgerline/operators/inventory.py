@@ -320,6 +320,12 @@ def fact_margin_monthly(ledger: DataFrame) -> DataFrame:
             F.sum("cost_of_goods_sold").alias("cogs"),
         )
     )
+    return finish_margin(sums)
+
+
+def finish_margin(sums: DataFrame) -> DataFrame:
+    """Margins, ratios and ids of monthly sums (``sold_qty``, ``revenue``, ``cogs``)."""
+    keys = ["year", "month_no", "year_month", "product_id", "category", "wilaya_id"]
     margin = F.col("revenue") - F.col("cogs")
     shaped = sums.select(
         *keys,
