@@ -244,6 +244,41 @@ def revenue_yoy(fact: DataFrame, calendar: DataFrame) -> DataFrame:
     return ly.withColumn("yoy_pct", growth).orderBy("year", "month_no")
 
 
+def report_slices(fact: DataFrame, typevente: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Monthly revenue, year to date, last year's and growth for every single
+    value of the report's slicers.
+
+    Lines are summed once for all slicers.  Each monthly sum then counts towards
+    the months it belongs to: its own, the later ones of its year, and the same
+    month a year later, so slices need neither a grid of months nor a window.
+    """
+    slicers = {"typevente_label": "typevente_code", "wilaya": "wilaya", "category": "category", "legal_form": "legal_form"}
+    values = F.array(*(F.struct(F.lit(name).alias("slicer"), F.col(column).cast("string").alias("slice_value")) for name, column in slicers.items()))
+    lines = fact.where("year IS NOT NULL AND montant_ht IS NOT NULL").select(F.inline(values), "year", "month_no", "montant_ht")
+    sums = lines.groupBy("slicer", "slice_value", "year", "month_no").agg(F.sum("montant_ht").alias("ht"))
+    labels = typevente.select(F.lit("typevente_label").alias("__slicer"), F.col("typevente_code").alias("__code"), "typevente_label").distinct()
+    same = (F.col("slicer") == F.col("__slicer")) & F.col("slice_value").eqNullSafe(F.col("__code"))
+    named = sums.join(labels, same, "left").withColumn(
+        "slice_value", F.when(F.col("slicer") == "typevente_label", F.col("typevente_label")).otherwise(F.col("slice_value"))
+    )
+
+    def counts(year, month, **measures):
+        return F.struct(
+            year.cast("long").alias("year"), month.cast("long").alias("month_no"),
+            *(measures.get(m, F.lit(None).cast("double")).alias(m) for m in ("ca_ht", "ca_ht_ytd", "ca_ht_ly")),
+        )
+
+    year, month, ht = F.col("year"), F.col("month_no"), F.col("ht")
+    own = F.array(counts(year, month, ca_ht=ht), counts(year + 1, month, ca_ht_ly=ht))
+    to_date = F.transform(F.sequence(month.cast("int"), F.lit(12)), lambda m: counts(year, m, ca_ht_ytd=ht))
+    spread_out = named.select("slicer", "slice_value", F.inline(F.concat(own, to_date)))
+    totals = spread_out.groupBy("slicer", "slice_value", "year", "month_no").agg(*(F.sum(m).alias(m) for m in ("ca_ht", "ca_ht_ytd", "ca_ht_ly")))
+    growth = (F.coalesce("ca_ht", F.lit(0.0)) - F.col("ca_ht_ly")) / F.col("ca_ht_ly")
+    return totals.join(calendar.select("year", "month_no", "year_month").distinct(), ["year", "month_no"]).select(
+        "slicer", "slice_value", "year_month", "ca_ht", "ca_ht_ytd", "ca_ht_ly", F.when(F.col("ca_ht_ly") != 0, growth).alias("yoy_pct")
+    )
+
+
 def revenue_dense_rank(fact: DataFrame, products: DataFrame, customers: DataFrame, regions: DataFrame, limit: int = 10) -> DataFrame:
     """Dense rank by HT of every member of the product, customer and region
     dimensions (members without sales rank last); ranks up to ``limit``."""

@@ -127,6 +127,11 @@ def revenue_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
     return rm.revenue_yoy(m.fact, m.calendar)
 
 
+def report_slices(spark: SparkSession, base_dir: str) -> DataFrame:
+    m = report_model_for(spark, base_dir)
+    return rm.report_slices(m.fact, m.typevente, m.calendar)
+
+
 def revenue_dense_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     m = report_model_for(spark, base_dir)
     return rm.revenue_dense_rank(m.fact, m.products, m.customers, m.regions)
