@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.words import Memo, encode_words, portions
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_WORDS = 1 << 17  # per Python worker; a word and its ids take about 200 bytes
+MEMO_WORDS = 1 << 19  # per Python worker; a word and its ids take about 200 bytes
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
