@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions import calendar as cal
 from ledgerline.operators.inventory import LEDGER_COLUMNS
 from ledgerline.operators.mappings import bounded_broadcast
 
@@ -32,33 +33,27 @@ LEDGER_VIEW_COLUMNS = [c for c in LEDGER_COLUMNS if c != "product_code"]
 SEMANTIC_LEDGER_COLUMNS = LEDGER_VIEW_COLUMNS + ["month_name"]
 
 
-def _dates(dim_date: DataFrame) -> DataFrame:
-    return bounded_broadcast(
-        dim_date.select(
-            "date_id", F.col("date").alias("order_date"), "year", "month_no", "month_name", "year_month", "quarter"
-        )
-    )
+def _star(lines: DataFrame, dim_product: DataFrame, dim_type: DataFrame, type_code: str) -> DataFrame:
+    """Numbered lines with a date, a product and a type, and their attributes.
 
+    Parties, regions and the calendar are taken from the line: their dimensions hold
+    exactly what lines say.  A product's chosen name, prefix and category and a
+    type's label may differ from the line's, so these two are joined."""
+    own = lines.where(F.col("date_cmd").isNotNull()).drop("product_name", "product_prefix", "category")
+    own = own.withColumns({"order_date": F.col("date_cmd"), "quarter": cal.quarter("date_cmd"), "raw_num_cmd_optional": F.col("raw_num_cmd")})
+    products = dim_product.select("product_code", "product_name", "product_prefix", "category")
+    return own.join(products, "product_code").join(bounded_broadcast(dim_type), type_code)
 
-def semantic_sales(fact, dim_date, dim_product, dim_customer, dim_typevente, dim_wilaya) -> DataFrame:
-    """Inner star join: lines without a date, product or type drop out."""
-    f = fact.join(_dates(dim_date), "date_id")
-    f = f.join(dim_product.select("product_id", "product_code", "product_name", "product_prefix", "category"), "product_id")
-    f = f.join(
-        dim_customer.select("customer_id", "customer_name", "legal_form", F.col("wilaya").alias("customer_wilaya")),
-        "customer_id",
-    )
-    f = f.join(bounded_broadcast(dim_typevente), "typevente_id")
-    f = f.join(bounded_broadcast(dim_wilaya), "wilaya_id")
-    return f.select(*SEMANTIC_SALES_COLUMNS)
+
+def semantic_sales(sales_lines: DataFrame, dim_product: DataFrame, dim_typevente: DataFrame) -> DataFrame:
+    """Analysis sales: lines without a date, product or type drop out."""
+    f = _star(sales_lines, dim_product, dim_typevente, "typevente_code")
+    return f.withColumns({"customer_wilaya": F.col("wilaya"), "wilaya_name": F.col("wilaya")}).select(*SEMANTIC_SALES_COLUMNS)
 
 
-def semantic_purchases(fact, dim_date, dim_product, dim_supplier, dim_typeachat) -> DataFrame:
-    f = fact.join(_dates(dim_date), "date_id")
-    f = f.join(dim_product.select("product_id", "product_code", "product_name", "product_prefix", "category"), "product_id")
-    f = f.join(dim_supplier, "supplier_id")
-    f = f.join(bounded_broadcast(dim_typeachat), "typeachat_id")
-    return f.select(*SEMANTIC_PURCHASES_COLUMNS)
+def semantic_purchases(purchase_lines: DataFrame, dim_product: DataFrame, dim_typeachat: DataFrame) -> DataFrame:
+    """Analysis purchases, as ``semantic_sales``."""
+    return _star(purchase_lines, dim_product, dim_typeachat, "typeachat_code").select(*SEMANTIC_PURCHASES_COLUMNS)
 
 
 def month_names(dim_date: DataFrame) -> DataFrame:

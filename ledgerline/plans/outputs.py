@@ -22,18 +22,19 @@ from ledgerline.operators.facets import filter_facets as facets_of
 from ledgerline.plans.report import report_model_for
 from ledgerline.plans.warehouse import DEFAULT_TOLERANCE, Warehouse, warehouse_for
 from ledgerline.sources.snapshots import SnapshotStore, new_run_id
+from ledgerline.sources.tables import load_raw_inputs
 
 PARTITIONED_BY_YEAR = ("fact_inventory_events", "fact_margin_monthly")
 
 
-def _default_root(spark: SparkSession, name: str) -> str:
+def default_root(spark: SparkSession, name: str) -> str:
     return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ledgerline/{name}"
 
 
 def warehouse_root(spark: SparkSession, base_dir: str) -> str:
     """Where the warehouse of a folder of raw tables is kept unless told otherwise."""
     name = base_dir.rstrip("/").rsplit("/", 1)[-1]
-    return _default_root(spark, f"warehouse/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}")
+    return default_root(spark, f"warehouse/{name}-{hashlib.sha256(base_dir.rstrip('/').encode()).hexdigest()[:12]}")
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> int:
@@ -92,7 +93,7 @@ def write_quality_outputs(spark: SparkSession, base_dir: str, out_dir: str | Non
     """Write every quality output as CSV (the quarantine only when it has
     rows) and return (output, row_count)."""
     wh = warehouse_for(spark, base_dir)
-    store = SnapshotStore(spark, out_dir or _default_root(spark, "quality"))
+    store = SnapshotStore(spark, out_dir or default_root(spark, "quality"))
     run_id = new_run_id()
     counts = write_quality_outputs_to(wh, store, run_id)
     store.commit(run_id, counts)
@@ -101,21 +102,37 @@ def write_quality_outputs(spark: SparkSession, base_dir: str, out_dir: str | Non
 
 # --- warehouse build --------------------------------------------------------------------
 
+def stored_lines(spark: SparkSession, lines_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Staged sales and purchases of the latest finished repair under ``lines_dir``."""
+    store = SnapshotStore(spark, lines_dir)
+    run_id = store.latest_run()
+    if run_id is None:
+        raise FileNotFoundError(f"No finished repair of lines under {lines_dir}")
+    sales, purchases = (spark.read.parquet(store.path(run_id, name)) for name in ("staged_sales", "staged_purchases"))
+    return sales.select(*staging.SALES_STAGED_COLUMNS), purchases.select(*staging.PURCHASE_STAGED_COLUMNS)
+
+
 def build_warehouse(
     spark: SparkSession,
     base_dir: str,
     warehouse_dir: str | None = None,
     tolerance: float = DEFAULT_TOLERANCE,
     drop_invalid_purchase_rows: bool = True,
+    lines_dir: str | None = None,
 ) -> DataFrame:
     """Full refresh: stage, validate, model, cost the inventory, compute
     margins, check and write every table.  Returns (table_name, row_count).
 
     With ``drop_invalid_purchase_rows=False`` and any invalid purchase line
     the build fails before writing anything.  The ledger and the monthly
-    margin are partitioned by year.
+    margin are partitioned by year.  With ``lines_dir``, the repaired lines
+    stored there take the place of the staged ones.
     """
-    wh = warehouse_for(spark, base_dir, tolerance, drop_invalid_purchase_rows, fresh=True)
+    if lines_dir is None:
+        wh = warehouse_for(spark, base_dir, tolerance, drop_invalid_purchase_rows, fresh=True)
+    else:
+        staged = stored_lines(spark, lines_dir)
+        wh = Warehouse(spark, load_raw_inputs(spark, base_dir), tolerance, drop_invalid_purchase_rows, staged=staged)
     wh.check_purchases()
     store = SnapshotStore(spark, warehouse_dir or warehouse_root(spark, base_dir))
     run_id = new_run_id()
@@ -134,7 +151,7 @@ def build_warehouse(
 # --- exports -------------------------------------------------------------------------
 
 def _export(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
-    store = SnapshotStore(spark, out_dir or _default_root(spark, f"exports/{name}"))
+    store = SnapshotStore(spark, out_dir or default_root(spark, f"exports/{name}"))
     run_id = new_run_id()
     path = store.path(run_id, name)
     n = write_csv(df, path)
@@ -166,7 +183,7 @@ def margin_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     margins = mg.filter_margins(wh.semantic_margin, **filters)
     ledger = mg.filter_margins(wh.semantic_ledger, **filters)
     kpis = mg.margin_kpis(margins, ledger)
-    root = out_dir or _default_root(spark, "margin_audit")
+    root = out_dir or default_root(spark, "margin_audit")
     exported_margin = _export(spark, margins, f"{root}/margin", "export_fact_margin_monthly")
     exported_ledger = _export(spark, ledger, f"{root}/ledger", "export_inventory_ledger")
     items = kpis.select(
@@ -195,7 +212,7 @@ def report_model_refresh(spark: SparkSession, base_dir: str, out_dir: str | None
     """Write the report model's staged fact, calendar, dimensions and
     measures; returns (table_name, row_count)."""
     m = report_model_for(spark, base_dir, fresh=True)
-    store = SnapshotStore(spark, out_dir or _default_root(spark, "report_model"))
+    store = SnapshotStore(spark, out_dir or default_root(spark, "report_model"))
     run_id = new_run_id()
     tables = dict(m.tables())
     tables["measures"] = rm.report_measures(m.fact, m.typevente)

@@ -37,14 +37,17 @@ class Warehouse:
         tolerance: float = DEFAULT_TOLERANCE,
         drop_invalid_purchase_rows: bool = True,
         require_purchases: bool = True,
+        staged: tuple[DataFrame, DataFrame] | None = None,
     ):
         """``require_purchases=False`` accepts an empty purchase extract (a
-        build without purchases: every sale then lacks stock)."""
+        build without purchases: every sale then lacks stock).  ``staged`` sales
+        and purchases are used in place of staging the raw ones."""
         self.spark = spark
         self.raw = raw
         self.tolerance = tolerance
         self.drop_invalid_purchase_rows = drop_invalid_purchase_rows
         self.require_purchases = require_purchases
+        self.staged = staged
 
     # --- lookups -------------------------------------------------------------
     @cached_property
@@ -78,6 +81,8 @@ class Warehouse:
     def staged_purchases(self) -> DataFrame:
         """Staged purchases, materialised: quality checks, the quarantine and
         the model all read them."""
+        if self.staged:
+            return self.staged[1]
         staged = staging.stage_purchases(self.raw.purchases, self.purchase_categories, check_empty=self.require_purchases)
         return materialize(staged, "staged_purchases")
 
@@ -95,7 +100,7 @@ class Warehouse:
     @cached_property
     def sales_lines(self) -> DataFrame:
         """Staged sales numbered in source order (``salesline_id``)."""
-        staged = staging.stage_sales(self.raw.sales, self.categories, self.regions)
+        staged = self.staged[0] if self.staged else staging.stage_sales(self.raw.sales, self.categories, self.regions)
         return facts.number_lines(staged, "salesline_id")
 
     @cached_property
@@ -184,15 +189,11 @@ class Warehouse:
     # once per session so the star joins are not repeated per query.
     @cached_property
     def semantic_sales(self) -> DataFrame:
-        return materialize(semantic.semantic_sales(
-            self.fact_salesline, self.dim_date, self.dim_product, self.dim_customer, self.dim_typevente, self.dim_wilaya
-        ), "semantic_sales")
+        return materialize(semantic.semantic_sales(self.sales_lines, self.dim_product, self.dim_typevente), "semantic_sales")
 
     @cached_property
     def semantic_purchases(self) -> DataFrame:
-        return materialize(semantic.semantic_purchases(
-            self.fact_purchaseline, self.dim_date, self.dim_product, self.dim_supplier, self.dim_typeachat
-        ), "semantic_purchases")
+        return materialize(semantic.semantic_purchases(self.purchase_lines, self.dim_product, self.dim_typeachat), "semantic_purchases")
 
     @cached_property
     def semantic_margin(self) -> DataFrame:
