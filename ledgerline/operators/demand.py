@@ -35,33 +35,41 @@ def _median(values: Column) -> Column:
     return (F.get(ordered, F.floor((size - 1) / 2).cast("int")) + F.get(ordered, F.floor(size / 2).cast("int"))) / 2
 
 
-def _forecast(demand: Column, months: int) -> Column:
-    """Expected demand of the next three months from the first ``months`` of ``demand``.
-
-    It is the median of recent three-month totals, which a single large order
-    doesn't move.  How far back "recent" goes is learned for each product: the
-    span whose forecasts were closest over the product's own past.
-    """
+def _three_month_totals(demand: Column, months: int) -> Column:
+    """Totals of every three successive months among the first ``months``; a
+    shorter past counts as one total at the same rate, none as a total of 0."""
     if months < AHEAD:
         past = F.aggregate(F.slice(demand, 1, months), F.lit(0.0), lambda total, qty: total + qty) if months else F.lit(0.0)
-        return past * (AHEAD / max(months, 1))
-    last = months - AHEAD + 1
-    totals = F.transform(F.sequence(F.lit(0), F.lit(last - 1)), lambda i: sum((F.get(demand, i + k) for k in range(1, AHEAD)), F.get(demand, i)))
+        return F.array(past * (AHEAD / max(months, 1)))
+    return F.transform(F.sequence(F.lit(0), F.lit(months - AHEAD)), lambda i: F.get(demand, i) + F.get(demand, i + 1) + F.get(demand, i + 2))
+
 
-    def recent(end: Column, span: int) -> Column:
-        """Median of the last totals up to number ``end`` (from 1) that fit in ``span`` months."""
-        size = F.least(end, F.lit(span - AHEAD + 1))
-        return _median(F.slice(totals, end - size + 1, size))
+def _medians(totals: Column, span: int) -> Column:
+    """For each total, the median of those up to it that fit in ``span`` months."""
+    def recent(_: Column, i: Column) -> Column:
+        size = F.least(i + 1, F.lit(span - AHEAD + 1))
+        return _median(F.slice(totals, i - size + 2, size))
 
-    def past_error(span: int) -> Column:
-        if last <= AHEAD:
-            return F.lit(0.0)
-        misses = F.transform(F.sequence(F.lit(1), F.lit(last - AHEAD)), lambda end: F.abs(recent(end, span) - F.get(totals, end + AHEAD - 1)))
-        return F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss)
+    return F.transform(totals, recent)
 
-    # Of equally good spans the longest is taken.
-    tried = F.array(*(F.struct(past_error(span).alias("error"), F.lit(-span).alias("span"), recent(F.lit(last), span).alias("qty")) for span in SPANS))
-    return F.array_min(tried)["qty"]
+
+def _with_forecast(df: DataFrame, name: str, months: int) -> DataFrame:
+    """Add the expected demand of the three months after the first ``months`` of ``demand``.
+
+    It is the median of recent three-month totals, which a single large order
+    doesn't move.  How far back "recent" goes is learned for each product: the
+    span whose forecasts were closest over the product's own past.
+    """
+    df = df.withColumn("__totals", _three_month_totals(F.col("demand"), months))
+    df = df.withColumns({f"__median_{span}": _medians(F.col("__totals"), span) for span in SPANS})
+    tried = []
+    for span in SPANS:
+        medians = F.col(f"__median_{span}")
+        later = F.slice("__totals", AHEAD + 1, max(months, 1))
+        misses = F.zip_with(F.slice(medians, 1, F.size(later)), later, lambda expected, came: F.abs(expected - came))
+        error = F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss)
+        tried.append(F.struct(error.alias("error"), F.lit(-span).alias("span"), F.element_at(medians, -1).alias("qty")))  # of equals the longest
+    return df.withColumn(name, F.array_min(F.array(*tried))["qty"]).drop("__totals", *(f"__median_{span}" for span in SPANS))
 
 
 def purchase_plan(ledger: DataFrame, dim_date: DataFrame) -> DataFrame:
@@ -83,9 +91,6 @@ def purchase_plan(ledger: DataFrame, dim_date: DataFrame) -> DataFrame:
     products = products.where(F.size("wanted") > 0).select("product_code", "stock_qty", demand.alias("demand"))
     earlier = max(len(months) - AHEAD, 0)
     latest = F.aggregate(F.slice("demand", earlier + 1, AHEAD), F.lit(0.0), lambda total, qty: total + qty)
-    planned = products.select(
-        "product_code", _forecast(F.col("demand"), len(months)).alias("forecast_qty"), "stock_qty",
-        _forecast(F.col("demand"), earlier).alias("backtest_qty"), latest.alias("actual_qty"),
-    )
+    planned = _with_forecast(_with_forecast(products, "forecast_qty", len(months)), "backtest_qty", earlier).withColumn("actual_qty", latest)
     order = F.greatest(F.col("forecast_qty") - F.coalesce("stock_qty", F.lit(0.0)), F.lit(0.0))
     return planned.select("product_code", "forecast_qty", "stock_qty", order.alias("order_qty"), "backtest_qty", "actual_qty")

@@ -70,11 +70,6 @@ def qa_inventory_details(spark: SparkSession, base_dir: str, tolerance: float =
     return quality.qa_inventory_details(warehouse_for(spark, base_dir).ledger, tolerance)
 
 
-def raw_sales_audit(spark: SparkSession, base_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
-    raw = warehouse_for(spark, base_dir).raw
-    return quality.raw_sales_audit(raw.sales, raw.category_map, tolerance)
-
-
 def qa_raw_sales_details(spark: SparkSession, base_dir: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     raw = warehouse_for(spark, base_dir).raw
     return quality.qa_raw_sales_details(raw.sales, raw.category_map, tolerance)

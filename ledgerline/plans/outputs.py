@@ -100,6 +100,19 @@ def write_quality_outputs(spark: SparkSession, base_dir: str, out_dir: str | Non
     return spark.createDataFrame(list(counts.items()), "output string, row_count bigint")
 
 
+def raw_sales_audit(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit raw sales rows; writes the report and the failing rows as CSV and
+    returns the report."""
+    raw = warehouse_for(spark, base_dir).raw
+    audit = {
+        "raw_sales_report": quality.raw_sales_audit(raw.sales, raw.category_map),
+        "raw_sales_details": quality.qa_raw_sales_details(raw.sales, raw.category_map),
+    }
+    store, run_id = SnapshotStore(spark, out_dir or default_root(spark, "raw_sales_audit")), new_run_id()
+    store.commit(run_id, {name: write_csv(df, store.path(run_id, name)) for name, df in audit.items()})
+    return read_csv(spark, store.path(run_id, "raw_sales_report"), audit["raw_sales_report"].schema)
+
+
 # --- warehouse build --------------------------------------------------------------------
 
 def stored_lines(spark: SparkSession, lines_dir: str) -> tuple[DataFrame, DataFrame]:

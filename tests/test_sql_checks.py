@@ -7,6 +7,7 @@ import os
 import duckdb
 import pytest
 
+from ledgerline.operators import quality
 from ledgerline.operators.report_model_sql import SQL_BY_QUERY
 from ledgerline.plans import model, report
 
@@ -25,7 +26,7 @@ SPARK_JOBS = {
     "revenue_yoy": report.revenue_yoy,
     "report_measures": report.report_measures,
     "revenue_dense_rank": report.revenue_dense_rank,
-    "raw_sales_audit": model.raw_sales_audit,
+    "raw_sales_audit": lambda spark, base: quality.raw_sales_audit(spark.read.parquet(f"{base}/sales_raw.parquet"), spark.read.parquet(f"{base}/category_map.parquet")),
 }
 
 
