@@ -4,10 +4,11 @@ import os
 import tempfile
 import zipfile
 
+import pyarrow as pa
 import pytest
 
 from ledgerline.sources.inputs import load_purchases
-from ledgerline.sources.workbooks import SALES_BUNDLE, read_workbook_bundle
+from ledgerline.sources.workbooks import SALES_BUNDLE, decode_workbooks, read_workbook_bundle
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -125,3 +126,17 @@ def test_workbooks_without_lines_or_columns_are_refused(spark, tmp_path):
 def test_no_purchases_is_an_empty_table(spark):
     staged, _ = load_purchases(spark, "none")
     assert staged.count() == 0 and "date_key" in staged.columns
+
+
+def test_rows_leave_a_task_workbook_by_workbook():
+    root = tempfile.mkdtemp(prefix="run-xlsx-", dir="/tmp")
+    path = os.path.join(root, "maps.xlsx")
+    _write(path, [("Map_Wilaya", _sheet([(1, [_c("A1", "Wilaya")]), (2, [_c("A2", "Oran")])]))], {}, [])
+    with open(path, "rb") as fh:
+        good = fh.read()
+    # The second file is made up for the test: it is no workbook at all.
+    batch = pa.RecordBatch.from_pydict({"path": [path, f"{root}/broken.xlsx"], "content": [good, b"not a workbook"]})
+    rows = decode_workbooks([batch], SALES_BUNDLE, f"^{root}/")
+    assert next(rows).to_pylist() == [{"dataset": "wilaya_map", "source_file": "maps.xlsx", "source_row": 1, "cells": [("wilaya", "Oran")]}]
+    with pytest.raises(zipfile.BadZipFile):
+        next(rows)
