@@ -54,6 +54,10 @@ def test_region_key_folds_accents_case_and_spaces(spark):
     assert keys[4] == ""
 
 
+def test_accent_folding_keeps_plans_small(spark):
+    assert len(str(C.fold_accents("v"))) < 1_000  # no table of letters in the expression
+
+
 def test_header_key():
     assert C.header_key("Qté") == C.header_key("qte") == "qte"
     assert C.header_key("Num.CMD") == C.header_key("num_cmd")
