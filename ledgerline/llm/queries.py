@@ -38,7 +38,8 @@ def held_out(key: str = "doc_id") -> Column:
 
 def toxicity_model(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     marks = labels.where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit(documents.select("doc_id", "text").join(marks, "doc_id"))
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return toxicity.fit(texts.join(marks, "doc_id"), text_hash="text_hash")
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

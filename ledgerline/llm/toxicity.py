@@ -61,6 +61,7 @@ def fit(
     least_documents: int = 5,
     factors: int = 4,
     steps: int = 150,
+    text_hash: str | None = None,
 ) -> ToxicityModel:
     """Learn from labelled rows (1: toxic, 0: not).
 
@@ -68,9 +69,13 @@ def fit(
     fewer.  They are those with the smallest hashes, so a rerun learns the same and
     every task finds its part of the sample alone.  Every row can be scored
     afterwards.  Terms are ranked by the chi-squared statistic of term and label.
+
+    ``text_hash`` names a column with the ``xxhash64`` of the text.  Where texts and
+    labels are joined, a hash taken before the join lets all but the sampled texts
+    stay where they are.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("double").alias("label"), F.col(text).alias("text"), F.xxhash64(text).alias("hash")
+        F.col(label).cast("double").alias("label"), F.col(text).alias("text"), (F.col(text_hash) if text_hash else F.xxhash64(text)).alias("hash")
     )
     distinct = rows.agg(F.approx_count_distinct("hash")).first()[0]
     below = int(min(1.0, max_rows / max(1, distinct)) * (1 << 32))

@@ -105,6 +105,13 @@ def test_toxicity_learns_terms(spark):
     assert scored.columns == [*df.columns, "score"]
 
 
+def test_toxicity_with_hashes_taken_before(spark):
+    df = spark.createDataFrame([(i, prose(i, 40) + " grobbel" * (i % 4 == 0), int(i % 4 == 0)) for i in range(80)], "doc_id int, text string, toxic int")
+    hashed = df.withColumn("h", F.xxhash64("text"))
+    plain, given = (toxicity.fit(hashed, features=10, text_hash=name) for name in (None, "h"))
+    assert plain.terms.vocabulary == given.terms.vocabulary and plain.share == given.share
+
+
 def test_toxicity_without_both_labels(spark):
     df = spark.createDataFrame([(i, prose(i, 9), 0) for i in range(5)], "doc_id int, text string, toxic int")
     assert {r.score for r in toxicity.fit(df).score(df).collect()} == {0.0}
