@@ -8,6 +8,8 @@ splits the hot product's partition when they do not.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +19,12 @@ from ledgerline.operators.mappings import bounded_broadcast
 SOURCE_ORDER = ["source_file", "source_row"]
 
 
-def number_lines(staged: DataFrame, id_col: str) -> DataFrame:
-    """Staged lines with ``id_col`` = 1..N in source order (file, row);
-    identical repeated rows are interchangeable."""
-    return with_sequential_ids(staged, SOURCE_ORDER, id_col)
+def number_lines(
+    lines: DataFrame, id_col: str, stored: bool = False, then: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Lines with ``id_col`` = 1..N in source order (file, row); identical
+    repeated rows are interchangeable.  Raw lines can be staged by ``then``."""
+    return with_sequential_ids(lines, SOURCE_ORDER, id_col, stored=stored, then=then)
 
 
 def _lookup(dim: DataFrame, keys: dict[str, str], id_col: str, bounded: bool) -> DataFrame:

@@ -19,7 +19,7 @@ bounded by the partition count.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -43,26 +43,35 @@ def with_sequential_ids(
     order: Sequence[Column | str],
     id_col: str,
     num_partitions: int | None = None,
+    stored: bool = False,
+    then: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``id_col`` = 1..N following ``order`` (strings mean ascending with
     nulls last).  Rows that tie on the whole order are numbered in an
     arbitrary but fixed order.  The numbered rows are materialised in the
-    checkpoint folder."""
+    checkpoint folder.
+
+    ``stored`` says that ``df`` comes from stored rows by cheap steps: it is then
+    read twice instead of being kept in memory.  ``then`` is costly row-by-row work,
+    done once as the placed rows are written; it returns a row for each row and
+    passes on the columns it doesn't know."""
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     orders = _order_cols(order) + [F.col(_TIE).asc()]
     # Range partitioning reads its input twice (sample, then shuffle); keep
     # the input so upstream work is done once.
-    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    source = df if stored else df.persist(StorageLevel.MEMORY_AND_DISK)
     placed = (
         source.withColumn(_TIE, F.monotonically_increasing_id())
         .repartitionByRange(n, *orders)
         .sortWithinPartitions(*orders)
         .withColumn(_PID, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id())
+        .drop(_TIE)
     )
-    placed = materialize(placed, id_col)
-    source.unpersist()
+    placed = materialize(then(placed) if then else placed, id_col)
+    if not stored:
+        source.unpersist()
     sizes = placed.groupBy(_PID).agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__base"))
     running = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -71,7 +80,7 @@ def with_sequential_ids(
     numbered = placed.join(F.broadcast(offsets), _PID).withColumn(
         id_col, (F.col("__offset") + F.col(_POS) - F.col("__base") + 1).cast("bigint")
     )
-    return numbered.drop(_PID, _POS, _TIE, "__base", "__offset")
+    return numbered.drop(_PID, _POS, "__base", "__offset")
 
 
 def with_ids_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], id_col: str) -> DataFrame:

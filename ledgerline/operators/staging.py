@@ -15,17 +15,21 @@ from ledgerline.functions import calendar as cal
 from ledgerline.functions.cleaning import (
     clean_text,
     legal_form_and_name,
+    number_text,
     order_number,
     parse_french_number,
     parse_order_date,
-    party_text,
+    plain_date,
+    plain_number,
     product_prefix,
     region_match_key,
-    region_of_address,
+    region_name,
+    region_text,
+    single_spaces,
     strip_ws,
     type_code,
 )
-from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS, conform_columns
+from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS, SOURCE_COLUMNS, conform_columns
 from ledgerline.operators.mappings import bounded_broadcast
 from ledgerline.session import spread
 
@@ -73,12 +77,19 @@ def _source_cols(df: DataFrame):
     return [file_col.cast("string").alias("source_file"), row_col.cast("bigint").alias("source_row")]
 
 
+def _prepared(df: DataFrame, qty_col: str) -> DataFrame:
+    """Date and number cells as text that is ready to be typed, computed once in
+    their own projection, as typing reads them several times."""
+    numbers = {c: number_text(c) for c in (qty_col, "montant_ht", "taxe", "montant_ttc")}
+    return df.withColumns({"date_cmd": strip_ws(F.col("date_cmd")), **numbers})
+
+
 def _typed_numbers(qty_col: str):
     return [
-        parse_french_number(qty_col).alias("qty"),
-        parse_french_number("montant_ht").alias("amount_ht"),
-        parse_french_number("taxe").alias("tax_amount"),
-        parse_french_number("montant_ttc").alias("amount_ttc"),
+        plain_number(qty_col).alias("qty"),
+        plain_number("montant_ht").alias("amount_ht"),
+        plain_number("taxe").alias("tax_amount"),
+        plain_number("montant_ttc").alias("amount_ttc"),
     ]
 
 
@@ -87,14 +98,15 @@ def _not_blank(text_cols: list[str], number_cols: list[str]):
 
     Evaluated on the raw cells, text fields first: ``AND`` stops at the
     first non-blank text cell, so for ordinary rows the number and date
-    parsers are not run a second time for this filter."""
+    parsers are not run a second time for this filter.  As functions of an array,
+    the parsers also stay out of the code generated for typing the cells, which
+    would otherwise grow too long for the JVM to compile."""
     blank = F.lit(True)
     for c in text_cols:
         blank = blank & (F.coalesce(strip_ws(c), F.lit("")) == "")
-    blank = blank & parse_order_date("date_cmd").isNull()
-    for c in number_cols:
-        blank = blank & parse_french_number(c).isNull()
-    return ~blank
+    typed = F.exists(F.array("date_cmd"), lambda cell: parse_order_date(cell).isNotNull())
+    typed = typed | F.exists(F.array(*number_cols), lambda cell: parse_french_number(cell).isNotNull())
+    return ~(blank & ~typed)
 
 
 def _with_category(df: DataFrame, categories: DataFrame) -> DataFrame:
@@ -111,24 +123,36 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
     """Typed sales lines with sale type, party, region, prefix, category and
     calendar fields (columns ``SALES_STAGED_COLUMNS``).  Works on batch and
     streaming input alike; batch input is checked to be non-empty."""
-    if raw.isStreaming:
-        src = conform_columns(raw, SALES_COLUMNS)
-    else:
+    if not raw.isStreaming:
         if check_empty:
             require_rows(raw, "sales_raw")
-        src = spread(conform_columns(raw, SALES_COLUMNS))
+        raw = spread(raw)
+    return type_sales(filled_sales(raw), categories, regions)
+
+
+def filled_sales(raw: DataFrame) -> DataFrame:
+    """Raw sales cells under their canonical names, without blank rows."""
+    src = conform_columns(raw, SALES_COLUMNS)
     src = src.where(_not_blank(["num_cmd", "client", "adresse", "code_produit", "produit"], ["qte", "montant_ht", "taxe", "montant_ttc"]))
-    typed = src.select(
-        *_source_cols(src),
+    return src.select(*_source_cols(src), *SALES_COLUMNS)
+
+
+def type_sales(src: DataFrame, categories: DataFrame, regions: DataFrame) -> DataFrame:
+    """The rows of ``filled_sales`` as staged lines, one for one; any further
+    columns are passed on."""
+    others = [c for c in src.columns if c not in SALES_COLUMNS and c not in SOURCE_COLUMNS]
+    typed = _prepared(src, "qte").select(
+        *SOURCE_COLUMNS,
+        *others,
         clean_text("num_cmd").alias("raw_num_cmd"),
-        parse_order_date("date_cmd").alias("date_cmd"),
+        plain_date("date_cmd").alias("date_cmd"),
         clean_text("client").alias("client_raw"),
         clean_text("adresse").alias("address"),
         clean_text("code_produit").alias("product_code"),
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qte"),
     )
-    typed = typed.withColumn("__party", party_text("client_raw"))
+    typed = typed.withColumns({"__party": single_spaces("client_raw"), "__place": region_text("address")})
     form, name = legal_form_and_name("__party")
     derived = typed.select(
         "*",
@@ -136,7 +160,7 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
         order_number("raw_num_cmd").alias("order_number_optional"),
         form.alias("legal_form"),
         name.alias("customer_name"),
-        region_of_address("address").alias("__region"),
+        region_name("__place").alias("__region"),
         product_prefix("product_code").alias("product_prefix"),
     )
     lookup = bounded_broadcast(regions.select(F.col("map_key").alias("__rkey"), F.col("value").alias("__canon")))
@@ -147,7 +171,7 @@ def stage_sales(raw: DataFrame, categories: DataFrame, regions: DataFrame, check
         "wilaya", F.coalesce("__canon", "__region")
     )
     out = _calendar(_with_category(canon, categories))
-    return out.select(*SALES_STAGED_COLUMNS)
+    return out.select(*SALES_STAGED_COLUMNS, *others)
 
 
 def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = True) -> DataFrame:
@@ -160,16 +184,16 @@ def stage_purchases(raw: DataFrame, categories: DataFrame, check_empty: bool = T
             require_rows(raw, "purchases_raw")
         src = spread(conform_columns(raw, PURCHASE_COLUMNS))
     src = src.where(_not_blank(["num_cmd", "fournisseur", "code_produit", "produit"], ["qty", "montant_ht", "taxe", "montant_ttc"]))
-    typed = src.select(
+    typed = _prepared(src, "qty").select(
         *_source_cols(src),
         clean_text("num_cmd").alias("raw_num_cmd"),
-        parse_order_date("date_cmd").alias("date_cmd"),
+        plain_date("date_cmd").alias("date_cmd"),
         clean_text("fournisseur").alias("supplier_raw"),
         clean_text("code_produit").alias("product_code"),
         clean_text("produit").alias("product_name"),
         *_typed_numbers("qty"),
     )
-    typed = typed.withColumn("__party", party_text("supplier_raw"))
+    typed = typed.withColumn("__party", single_spaces("supplier_raw"))
     form, name = legal_form_and_name("__party")
     derived = typed.select(
         "*",

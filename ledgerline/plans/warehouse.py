@@ -100,14 +100,19 @@ class Warehouse:
     @cached_property
     def sales_lines(self) -> DataFrame:
         """Staged sales numbered in source order (``salesline_id``)."""
-        staged = self.staged[0] if self.staged else staging.stage_sales(self.raw.sales, self.categories, self.regions)
-        return facts.number_lines(staged, "salesline_id")
+        if self.staged:
+            return facts.number_lines(self.staged[0], "salesline_id", stored=True)
+        staging.require_rows(self.raw.sales, "sales_raw")
+        return facts.number_lines(
+            staging.filled_sales(self.raw.sales), "salesline_id", stored=True,
+            then=lambda filled: staging.type_sales(filled, self.categories, self.regions),
+        )
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
         """Model purchases (quarantine removed) numbered in source order."""
         self.check_purchases()
-        return facts.number_lines(staging.model_purchases(self.staged_purchases, self.tolerance), "purchaseline_id")
+        return facts.number_lines(staging.model_purchases(self.staged_purchases, self.tolerance), "purchaseline_id", stored=True)
 
     # --- dimensions ----------------------------------------------------------
     @cached_property
