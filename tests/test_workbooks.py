@@ -140,3 +140,31 @@ def test_rows_leave_a_task_workbook_by_workbook():
     assert next(rows).to_pylist() == [{"dataset": "wilaya_map", "source_file": "maps.xlsx", "source_row": 1, "cells": [("wilaya", "Oran")]}]
     with pytest.raises(zipfile.BadZipFile):
         next(rows)
+
+
+def test_a_sheet_is_not_held_as_a_tree():
+    """Decoding needs little more memory than the cells that it returns."""
+    import io
+    import tracemalloc
+    import zipfile
+
+    from ledgerline.sources.workbooks import _Workbook
+
+    main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+    links = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    # made-up cells
+    rows = "".join(f'<row r="{r}">' + "".join(f'<c r="{c}{r}" t="inlineStr"><is><t>{c}{r}</t></is></c>' for c in "ABCDEFGH") + "</row>" for r in range(1, 5001))
+    file = io.BytesIO()
+    with zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("xl/workbook.xml", f'<workbook {main} xmlns:r="{links}"><sheets><sheet name="S" sheetId="1" r:id="a"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships"><Relationship Id="a" Target="worksheets/s.xml"/></Relationships>')
+        z.writestr("xl/worksheets/s.xml", f"<worksheet {main}><sheetData>{rows}</sheetData></worksheet>")
+    book = _Workbook(file.getvalue())
+    tracemalloc.start()
+    try:
+        grid = book.rows(book.sheets["S"])
+        held, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(grid) == 5000 and grid[5000] == {i: f"{c}5000" for i, c in enumerate("ABCDEFGH")}
+    assert peak < 1.5 * held
