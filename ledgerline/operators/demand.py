@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 AHEAD = 3  # months that a purchase plan covers
 SPANS = (6, 12, 24, 48)  # months of memory that a forecast may have
 
@@ -16,7 +18,8 @@ def bought_together(sales: DataFrame) -> DataFrame:
     ``lift`` is above 1 for pairs that meet more often than by chance.
     """
     order = ["typevente_code", "order_number_optional"]
-    baskets = sales.where("order_number_optional IS NOT NULL").select(*order, "product_code").distinct()
+    # stored, as the pairs, the products' own counts and the number of orders all read it
+    baskets = materialize(sales.where("order_number_optional IS NOT NULL").select(*order, "product_code").distinct(), "baskets")
     orders = baskets.select(*order).distinct().count()
     counts = baskets.groupBy("product_code").agg(F.count(F.lit(1)).alias("orders"))
     left, right = (baskets.withColumnRenamed("product_code", f"product_{side}") for side in "ab")

@@ -163,3 +163,9 @@ def test_raw_audit_stores_its_report_and_failing_rows(spark, small_dir, tmp_path
     failing = quality.qa_raw_sales_details(raw.sales, raw.category_map)
     stored = outputs.read_csv(spark, str(run / "raw_sales_details"), failing.schema)
     assert stored.count() == failing.count() >= max(r.failed_rows for r in report.values()) > 0
+
+
+def test_bought_together_stores_no_analysis_frame(spark, small_dir):
+    model = warehouse_for(spark, small_dir, fresh=True)
+    assert reviews.bought_together(spark, small_dir).count() > 0
+    assert "semantic_sales" not in vars(model)
