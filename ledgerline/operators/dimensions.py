@@ -42,26 +42,28 @@ def _first_in_order(value: str, usable, order) -> F.Column:
     return F.min_by(F.col(value), F.when(usable, order))
 
 
-def dim_product(sales_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
-    """One row per non-empty product code (exact text), ids in code order.
+def _products(sales_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """One row per non-empty product code (exact text).
 
     Reading sales before purchases, each in source order: the first
     non-empty name and prefix (else ``UNKNOWN``); the first category that is
     not ``unknown`` in any case, else the first non-empty, else ``Unknown``.
-    The grouping aggregates partially before the shuffle, so a hot product
-    costs no more than a cold one.
+    Lines are first reduced to the distinct spellings of each product with the
+    earliest line of each, which needs no sort; values are chosen among those.
     """
     cols = ["product_code", "product_name", "product_prefix", "category"]
-    lines = sales_lines.select(*cols, F.lit(0).alias("__src"), F.col("salesline_id").alias("__line")).unionByName(
-        purchase_lines.select(*cols, F.lit(1).alias("__src"), F.col("purchaseline_id").alias("__line"))
-    )
+
+    def spellings(lines: DataFrame, source: int, line_id: str) -> DataFrame:
+        found = lines.where(F.col("product_code") != "").groupBy(*cols).agg(F.min(line_id).alias("__line"))
+        return found.withColumn("__src", F.lit(source))
+
+    found = spellings(sales_lines, 0, "salesline_id").unionByName(spellings(purchase_lines, 1, "purchaseline_id"))
     order = F.struct(F.col("__src"), F.col("__line"))
     name = strip_ws(F.col("product_name"))
     prefix = strip_ws(F.col("product_prefix"))
     category = strip_ws(F.col("category"))
-    grouped = (
-        lines.where(F.col("product_code") != "")
-        .withColumns({"product_name": name, "product_prefix": prefix, "category": category})
+    return (
+        found.withColumns({"product_name": name, "product_prefix": prefix, "category": category})
         .groupBy("product_code")
         .agg(
             F.coalesce(
@@ -82,7 +84,11 @@ def dim_product(sales_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
             ).alias("category"),
         )
     )
-    out = with_sequential_ids(grouped, ["product_code"], "product_id")
+
+
+def dim_product(sales_lines: DataFrame, purchase_lines: DataFrame) -> DataFrame:
+    """The products of all lines, ids in code order."""
+    out = with_sequential_ids(_products(sales_lines, purchase_lines), ["product_code"], "product_id")
     return out.select("product_id", "product_code", "product_name", "product_prefix", "category")
 
 

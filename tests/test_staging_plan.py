@@ -6,7 +6,7 @@ import re
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning
-from ledgerline.operators import facts, staging
+from ledgerline.operators import dimensions, facts, staging
 from ledgerline.operators import mappings as maps
 from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS
 
@@ -63,3 +63,14 @@ def test_ordinary_text_is_left_alone_and_odd_spaces_are_not(spark):
     got = df.select(cleaning.strip_ws("c"), cleaning.collapse_ws("c")).collect()
     assert [r[0] for r in got] == [None if c is None else c.strip() for c in cells]
     assert [r[1] for r in got] == [None if c is None else " ".join(c.split()) for c in cells]
+
+
+def test_products_are_reduced_before_any_sort(spark):
+    schema = "{} long, product_code string, product_name string, product_prefix string, category string"
+    # made-up lines: the first usable name and category are not on the first line
+    sales = spark.createDataFrame([(1, "A.1", " ", "A", "unknown"), (2, "A.1", "late", "A", "Unknown"), (3, "A.1", "later", "A", "Desk"), (4, "", "x", "y", "z")], schema.format("salesline_id"))
+    bought = spark.createDataFrame([(1, "A.1", "bought", "A", "Lamp"), (2, "B.1", None, None, None)], schema.format("purchaseline_id"))
+    products = dimensions._products(sales, bought)
+    assert sorted(map(tuple, products.collect())) == [("A.1", "late", "A", "Desk"), ("B.1", "UNKNOWN", "UNKNOWN", "Unknown")]
+    steps = [line for line in products._jdf.queryExecution().sparkPlan().toString().splitlines() if "Aggregate" in line]
+    assert len(steps) == 6 and all("HashAggregate" in line and "min(" in line for line in steps[2:])
