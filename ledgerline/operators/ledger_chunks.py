@@ -28,6 +28,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ledger_walk import column_values
 from ledgerline.session import materialize
 
 CHUNK_EVENTS = 1 << 18
@@ -66,7 +67,7 @@ def _try_chunks(parts: Iterator[pa.RecordBatch], tolerance: float) -> Iterator[p
     names = [field.split()[0] for field in REPORT.split(", ")]
     key, done = None, []
     for part in parts:
-        columns = [part.column(c).to_pylist() for c in ("product_code", "__chunk", "__is_purchase", "__q", "__value", "__counts", "__init_q", "__init_costed")]
+        columns = [column_values(part.column(c)) for c in ("product_code", "__chunk", "__is_purchase", "__q", "__value", "__counts", "__init_q", "__init_costed")]
         for code, chunk, bought, q, value, counts, start_q, start_costed in zip(*columns, strict=True):
             if (code, chunk) != key:
                 if key:

@@ -33,6 +33,12 @@ def _nan_to_null(values: np.ndarray) -> pa.Array:
     return pa.array(values, type=pa.float64(), mask=np.isnan(values))
 
 
+def column_values(column: pa.Array) -> list:
+    """Python values of a column; by way of numpy this is several times faster
+    than ``to_pylist``.  A missing number comes out as NaN."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _optional(batch, name: str, fill: float) -> np.ndarray | None:
     if name not in batch.schema.names:
         return None
@@ -57,13 +63,13 @@ def ledger_walk(batches, tolerance: float):
         n = batch.num_rows
         # plain Python lists: element access on them is far cheaper than on
         # numpy arrays inside a per-event loop
-        codes = batch.column("product_code").to_pylist()
+        codes = column_values(batch.column("product_code"))
         if "__chunk" in batch.schema.names:
-            codes = list(zip(codes, batch.column("__chunk").to_pylist(), strict=True))
-        is_purchase = batch.column("__is_purchase").to_pylist()
-        q = batch.column("__q").to_pylist()
-        value = batch.column("__value").to_pylist()
-        pre_error = batch.column("__pre_error").is_valid().to_pylist()
+            codes = list(zip(codes, column_values(batch.column("__chunk")), strict=True))
+        is_purchase = column_values(batch.column("__is_purchase"))
+        q = column_values(batch.column("__q"))
+        value = column_values(batch.column("__value"))
+        pre_error = column_values(batch.column("__pre_error").is_valid())
         init_q = _optional(batch, "__init_q", 0.0)
         init_v = _optional(batch, "__init_v", 0.0)
         init_c = _optional(batch, "__init_c", math.nan)

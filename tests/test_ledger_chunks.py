@@ -1,12 +1,15 @@
 """Long histories costed in chunks against the plain walk over each product."""
 
 import datetime as dt
+import math
 import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators import inventory
+from ledgerline.operators.ledger_walk import column_values
 
 
 def _events(spark, seed, bought):
@@ -48,3 +51,10 @@ def test_no_task_reads_more_than_a_chunk(spark):
     hot = sorted((r["__chunk"], r["n"], r["first"]) for r in sizes if r.product_code == "HOT.1")
     assert len(hot) > 10 and max(n for _, n, _ in hot) < 60
     assert [first for _, _, first in hot] == [sum(n for _, n, _ in hot[:i]) for i in range(len(hot))]
+
+
+def test_columns_reach_the_walk_as_plain_values():
+    batch = pa.table({"code": ["A", None], "bought": [True, False], "qty": [1.5, None], "chunk": [0, 3]}).to_batches()[0]
+    code, bought, qty, chunk = (column_values(c) for c in batch.columns)
+    assert code == ["A", None] and bought == [True, False] and chunk == [0, 3]
+    assert qty[0] == 1.5 and math.isnan(qty[1]) and [type(v) for v in (qty[0], bought[0], chunk[1])] == [float, bool, int]
