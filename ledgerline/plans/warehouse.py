@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.operators import dimensions as dims
 from ledgerline.operators import facts, inventory, semantic, staging
 from ledgerline.operators import mappings as maps
-from ledgerline.session import materialize
+from ledgerline.session import compiled_code, materialize
 from ledgerline.sources.tables import RawInputs, load_raw_inputs
 
 DEFAULT_TOLERANCE = 0.01
@@ -84,7 +84,8 @@ class Warehouse:
         if self.staged:
             return self.staged[1]
         staged = staging.stage_purchases(self.raw.purchases, self.purchase_categories, check_empty=self.require_purchases)
-        return materialize(staged, "staged_purchases")
+        with compiled_code(self.spark):
+            return materialize(staged, "staged_purchases")
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -103,10 +104,11 @@ class Warehouse:
         if self.staged:
             return facts.number_lines(self.staged[0], "salesline_id", stored=True)
         staging.require_rows(self.raw.sales, "sales_raw")
-        return facts.number_lines(
-            staging.filled_sales(self.raw.sales), "salesline_id", stored=True,
-            then=lambda filled: staging.type_sales(filled, self.categories, self.regions),
-        )
+        with compiled_code(self.spark):
+            return facts.number_lines(
+                staging.filled_sales(self.raw.sales), "salesline_id", stored=True,
+                then=lambda filled: staging.type_sales(filled, self.categories, self.regions),
+            )
 
     @cached_property
     def purchase_lines(self) -> DataFrame:
@@ -183,7 +185,8 @@ class Warehouse:
     def ledger(self) -> DataFrame:
         """``fact_inventory_events``, materialised: many reports read it."""
         built = inventory.inventory_ledger(self.events, self.dim_product, self.dim_wilaya, self.tolerance)
-        return materialize(built, "fact_inventory_events")
+        with compiled_code(self.spark):
+            return materialize(built, "fact_inventory_events")
 
     @cached_property
     def fact_margin_monthly(self) -> DataFrame:

@@ -3,12 +3,16 @@ compile, and the raw rows are cleaned once, without being kept in memory."""
 
 import re
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from ledgerline.functions import cleaning
 from ledgerline.operators import dimensions, facts, staging
 from ledgerline.operators import mappings as maps
 from ledgerline.operators.conform import PURCHASE_COLUMNS, SALES_COLUMNS
+from ledgerline.plans.warehouse import Warehouse
+from ledgerline.session import CODE_LIMIT
+from ledgerline.sources.tables import RawInputs
 
 COMPILED_BYTES = 8000  # HotSpot interprets longer methods
 
@@ -37,6 +41,18 @@ def test_generated_code_can_be_compiled(spark, tmp_path):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def test_lines_are_staged_by_compiled_code(spark, tmp_path):
+    limit_in_task = F.pandas_udf(lambda texts: texts.map(lambda _: TaskContext.get().getLocalProperty(CODE_LIMIT)), "string")
+    raws = [_raw(spark, columns, str(tmp_path / name)) for name, columns in (("sales", SALES_COLUMNS), ("purchases", PURCHASE_COLUMNS))]
+    own = spark.conf.get(CODE_LIMIT)
+    raws = [raw.withColumn("num_cmd", limit_in_task("source_file")) for raw in raws]
+    wh = Warehouse(spark, RawInputs(*raws, category_map=None, typevente_map=None, typeachat_map=None, wilaya_map=None))
+    for lines in (wh.sales_lines, wh.staged_purchases):
+        limits = {r[0] for r in lines.select("raw_num_cmd").distinct().collect()}
+        assert limits == {str(COMPILED_BYTES)}
+    assert spark.conf.get(CODE_LIMIT) == own
+
+
 def test_raw_lines_are_numbered_first_and_staged_once(spark, tmp_path):
     raw = _raw(spark, SALES_COLUMNS, str(tmp_path / "sales"))
     runs = spark.sparkContext.accumulator(0)
